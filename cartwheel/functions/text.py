@@ -10,9 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space in the Unicode sense ((?U) turns on Unicode
-# character classes in Java regular expressions).
-OUTER_WHITESPACE = r"(?U)^\s+|\s+$"
+# Characters with the Unicode White_Space property: tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham
+# space mark, the en quad to hair space range, line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space.
+WHITESPACE_CLASS = (
+    r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+OUTER_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def strip_whitespace(text: Column) -> Column:
