@@ -92,6 +92,24 @@ def clean_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.transform(drop_missing, ["session_id"]).transform(drop_duplicate_rows)
 
 
+def prepare_orders(orders: DataFrame) -> DataFrame:
+    """The row-by-row steps of :func:`clean_orders` (everything but deduplication)."""
+    return (
+        orders.transform(coerce_timestamp, "order_time")
+        .transform(drop_missing, ["order_id", "total_usd"])
+        .transform(fill_missing, {"customer_id": 0})
+    )
+
+
+def prepare_events(events: DataFrame) -> DataFrame:
+    """The row-by-row steps of :func:`clean_events` (everything but deduplication)."""
+    return (
+        events.transform(coerce_timestamp, "timestamp")
+        .transform(drop_missing, ["event_type"])
+        .transform(fill_missing, {"product_id": 0})
+    )
+
+
 # Cleaner per raw table, and the silver table each one writes.
 CLEANERS = {
     "shop_customers": ("cleaned_customers", clean_customers),
