@@ -169,3 +169,9 @@ def daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_report_job_report_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly batch in ``report`` mode: always writes all twelve outputs."""
     return run_daily_report(spark, data_dir, fresh_folder(spark, "daily-report"), mode="report")
+
+
+def device_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's share of clickstream events, stored as the ``device_traffic`` report."""
+    c = _clean(spark, data_dir)
+    return _stored(clickstream.device_traffic(c.events, c.sessions), spark, "device_traffic")
