@@ -136,19 +136,25 @@ def _labelled(df: DataFrame, labels: dict[str, str]) -> DataFrame:
 
 
 def row_rules(df: DataFrame, rules: list[tuple[dict[str, str], F.Column]]) -> list[DataFrame]:
-    """Evaluate many row-level rules in one aggregate.
+    """Evaluate many row-level rules in one aggregate over ``df``.
 
     ``rules`` pairs labels with a boolean column that is true for a failing row.
-    Returns one single-row DataFrame per rule, all computed from one scan.
+    Returns a single DataFrame (in a list, to concatenate with others) with
+    one row per rule: its labels and ``failures``.
     """
     if not rules:
         return []
-    agg = df.agg(*[F.count_if(cond).alias(f"_r{i}") for i, (_, cond) in enumerate(rules)])
-    stacked = agg.unpivot([], [f"_r{i}" for i in range(len(rules))], "_rule", "_failures")
-    out = []
-    for i, (labels, _) in enumerate(rules):
-        out.append(_labelled(stacked.where(F.col("_rule") == f"_r{i}"), labels))
-    return out
+    names = [f"_r{i}" for i in range(len(rules))]
+    agg = df.agg(*[F.count_if(cond).alias(n) for n, (_, cond) in zip(names, rules)])
+    stacked = agg.unpivot([], names, "_rule", "_failures")
+    label_cols = []
+    for key in rules[0][0]:
+        expr = None
+        for n, (labels, _) in zip(names, rules):
+            cond = F.col("_rule") == F.lit(n)
+            expr = F.when(cond, F.lit(labels[key])) if expr is None else expr.when(cond, F.lit(labels[key]))
+        label_cols.append(expr.alias(key))
+    return [stacked.select(*label_cols, F.col("_failures").cast("bigint").alias("failures"))]
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
