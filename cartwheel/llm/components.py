@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.sources.store import storage_root
+from cartwheel.llm.stored import stored
+
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,9 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     a star in logarithmically many rounds.  Smallest neighbours are aggregated
     before they are joined back, so a node with many links is no single group.
     """
-    storage_root(links.sparkSession)
     stars = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    stars, seen = stars.checkpoint(), None
+    stars, seen = stars.transform(stored), None
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = large.distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        stars = small.unionByName(least.select("a", F.col("least").alias("b"))).distinct().checkpoint()
+        stars = small.unionByName(least.select("a", F.col("least").alias("b"))).distinct().transform(stored)
         state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen or not state[0]:
             break

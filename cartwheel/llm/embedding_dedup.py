@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components
-from cartwheel.sources.store import storage_root
+from cartwheel.llm.stored import stored
 
 PASSED = 72
 BLOCK = 2048
@@ -144,17 +144,16 @@ def compare(cosine: float):
 
 def near_duplicates(embeddings: DataFrame, cosine: float = 0.95, block: int = BLOCK) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every vector."""
-    storage_root(embeddings.sparkSession)
     parts = F.col("embedding")
     sound = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(parts, lambda x: x != 0)
     classes = (
         embeddings.where(sound & F.col("vec_id").isNotNull())
         .groupBy("embedding")
         .agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"))
-        .checkpoint()
+        .transform(stored)
     )
     words = isqrt(max(4096, 4 * classes.count())) + 1
-    marked = classes.select(F.col("class_id").alias("vec_id"), "copies", "embedding", list_filters(words)("embedding").alias("filters")).checkpoint()
+    marked = classes.select(F.col("class_id").alias("vec_id"), "copies", "embedding", list_filters(words)("embedding").alias("filters")).transform(stored)
     sizes = marked.select(F.explode("filters").alias("filter")).groupBy("filter").agg(F.count("*").alias("size"))
     blocks = sizes.where("size > 1").select("filter", F.ceil(F.col("size") / block).alias("blocks"))
     mine = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
@@ -175,7 +174,7 @@ def near_duplicates(embeddings: DataFrame, cosine: float = 0.95, block: int = BL
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(compare(cosine), "a long, b long, n long")
-        .checkpoint()
+        .transform(stored)
     )
     counts = found.where("b is null").groupBy("a").agg(F.sum("n").alias("n"))
     groups = connected_components(found.where("b is not null").select("a", "b"))

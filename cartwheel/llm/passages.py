@@ -29,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.stored import stored
+
 #: Bytes of the shortest passage, and of the strings that anchor it.
 LENGTH, GRAM = 50, 16
 BEFORE = LENGTH - GRAM
@@ -154,8 +156,8 @@ def repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         ids, place = batch["doc_id"].to_numpy(), batch["place"].to_numpy().astype(np.int64)
         before, after = padded(batch["before"], BEFORE, True), padded(batch["suffix"], LENGTH, False)
         size = np.array([len(s) for s in batch["suffix"].to_pylist()])
-        gram = np.ascontiguousarray(after[:, :GRAM]).view(f"V{GRAM}").ravel()
-        border = (gram == gram[0]) | (gram == gram[-1])
+        # how many bytes each suffix shares with the first or last: what goes on beyond the border starts like them
+        reach = np.maximum(*(np.cumprod(after == after[edge], axis=1).sum(axis=1) for edge in (0, -1)))
         text = np.concatenate((before, after), axis=1).astype(np.uint64) + np.uint64(1)
         # a string's hash follows from those of the one before it: one byte leaves, one comes
         out = np.uint64(pow(int(FACTOR), LENGTH, 1 << 64))
@@ -171,8 +173,9 @@ def repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         real = (place[:, None] >= back) & (size[:, None] >= LENGTH - back)
         row, column = np.nonzero(real)
         value, start, owner = hashes[row, column], place[row] - back[column], ids[row]
+        border = LENGTH - back[column] <= reach[row]
         order = np.argsort(value, kind="stable")
-        value, start, owner, border = value[order], start[order], owner[order], border[row][order]
+        value, start, owner, border = value[order], start[order], owner[order], border[order]
         first = runs(value)
         least = np.repeat(np.minimum.reduceat(owner, first), np.diff(np.append(first, len(value)))) if len(first) else owner
         late, unsure = owner > least, border & (owner == least)
@@ -193,6 +196,16 @@ def repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, spans): the byte ranges of each document that an earlier one holds; they may overlap."""
     texts = docs.select("doc_id", "text")
+    # an exact copy goes whole, and its first document stands for it in all comparisons
+    key = F.md5("text").alias("text_key")
+    copies = (
+        texts.select("doc_id", key, F.octet_length("text").alias("end"))
+        .where(F.col("end") >= LENGTH)
+        .join(texts.groupBy(key).agg(F.min("doc_id").alias("first_id")), "text_key")
+        .where("doc_id > first_id")
+        .select("doc_id", F.lit(0).alias("start"), "end")
+        .transform(stored)
+    )
     shared = (
         texts.mapInArrow(batch_anchors, "key long, doc_id long, place int, known boolean")
         .repartition("key")
@@ -200,6 +213,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .mapInArrow(shared_anchors, "doc_id long, place int")
         .groupBy("doc_id")
         .agg(F.collect_list("place").alias("places"))
+        .join(copies, "doc_id", "left_anti")
+        .transform(stored)
     )
     sorted_suffixes = (
         texts.join(shared, "doc_id", "left")
@@ -207,19 +222,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .repartitionByRange("suffix", "doc_id")
         .sortWithinPartitions("suffix", "doc_id")
     )
-    found = sorted_suffixes.mapInArrow(repeated_strings, "doc_id long, start int, end int, open long").checkpoint()
+    found = sorted_suffixes.mapInArrow(repeated_strings, "doc_id long, start int, end int, open long").transform(stored)
     border = found.where("open is not null")
     earliest = border.groupBy("open").agg(F.min("doc_id").alias("first_id"))
     across = border.join(earliest, "open").where("doc_id > first_id")
-    # whole copies, which a batch of texts looks at only once
-    key = F.md5("text").alias("text_key")
-    copies = (
-        texts.select("doc_id", key, F.octet_length("text").alias("end"))
-        .where(F.col("end") >= LENGTH)
-        .join(texts.groupBy(key).agg(F.min("doc_id").alias("first_id")), "text_key")
-        .where("doc_id > first_id")
-        .select("doc_id", F.lit(0).alias("start"), "end")
-    )
     spans = found.where("open is null").select("doc_id", "start", "end")
     spans = spans.unionByName(across.select("doc_id", "start", "end")).unionByName(copies)
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.spans import SPANS, by_start, listed
-from cartwheel.sources.store import storage_root
+from cartwheel.llm.stored import stored
 
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -171,14 +171,12 @@ def find_personal_data(
     Spans depend on the text alone, so they are found once per distinct text
     that holds an identifier and joined back by the text's digest.
     """
-    spark = docs.sparkSession
-    storage_root(spark)
     found = (
         docs.select("text", F.arrow_udf(identifier_spans, SPANS)("text").alias("spans"))
         .where(F.size("spans") > 0)
         .select(F.md5("text").alias("text_key"), "spans", nearby_terms(reach)("text", "spans").alias("near"))
         .dropDuplicates(["text_key"])
-        .checkpoint()
+        .transform(stored)
     )
     terms = (
         found.select("text_key", F.explode("near").alias("n"))

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.sources.store import storage_root
+from cartwheel.llm.stored import stored
+
 
 #: UTF-8 bytes of text in a block, on average.
 BLOCK_BYTES = 8 << 20
@@ -92,7 +93,7 @@ def last_bytes(gram: Column, count: int) -> Column:
 
 def gram_losses(grams: DataFrame, order: int) -> DataFrame:
     """(gram, loss): minus the log probability of the last byte after those before, for every gram asked for."""
-    counts = grams.where("n > 0").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
+    counts = grams.where("n > 0").groupBy("gram").agg(F.sum("n").alias("n")).transform(stored)
     orders = {order: counts}
     for k in range(order - 1, 0, -1):  # lower orders count the different bytes before
         orders[k] = orders[k + 1].groupBy(last_bytes(F.col("gram"), k).alias("gram")).agg(F.count("*").alias("n"))
@@ -134,9 +135,8 @@ def gram_losses(grams: DataFrame, order: int) -> DataFrame:
 
 def perplexities(docs: DataFrame, labels: DataFrame, order: int = 5) -> DataFrame:
     """(doc_id, lang, perplexity, held_out) for every document with text."""
-    storage_root(docs.sparkSession)
     blocks = in_blocks(docs, labels)
-    grams = block_grams(blocks, order).checkpoint()
+    grams = block_grams(blocks, order).transform(stored)
     losses = grams.select("block", "gram").join(gram_losses(grams, order), "gram")
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
@@ -163,7 +163,7 @@ def perplexities(docs: DataFrame, labels: DataFrame, order: int = 5) -> DataFram
 
 def judge(docs: DataFrame, labels: DataFrame, quantile: float = 0.99) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, kept) for every document."""
-    scores = perplexities(docs, labels).withColumn("lang", F.coalesce("lang", F.lit(""))).checkpoint()
+    scores = perplexities(docs, labels).withColumn("lang", F.coalesce("lang", F.lit(""))).transform(stored)
     limits = (
         scores.where("held_out")
         .groupBy("lang")

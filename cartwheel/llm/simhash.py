@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components
-from cartwheel.sources.store import storage_root
+from cartwheel.llm.stored import stored
 
 SEED = 42
 #: Fingerprints compared with each other at once.
@@ -148,7 +148,7 @@ def bucket_links(members: DataFrame, max_bits: int, limit: int | None) -> DataFr
 def fingerprint_links(values: DataFrame, max_bits: int, block: int = BLOCK) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``max_bits`` of each other."""
     members = values.select("fingerprint", F.inline(ring_keys(F.col("fingerprint"), max_bits)))
-    found = bucket_links(members, max_bits, block).checkpoint()
+    found = bucket_links(members, max_bits, block).transform(stored)
     large = found.where("large is not null").select(F.col("large").alias("key"))
     if not large.isEmpty():
         crowd = members.join(large, "key")
@@ -166,9 +166,8 @@ def fingerprint_links(values: DataFrame, max_bits: int, block: int = BLOCK) -> D
 
 def near_copies(docs: DataFrame, shingle: int, max_bits: int, block: int = BLOCK) -> DataFrame:
     """(doc_id, fingerprint, component_id): the smallest id reachable over links, for every document."""
-    storage_root(docs.sparkSession)
-    marked = with_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint").checkpoint()
-    values = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    marked = with_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint").transform(stored)
+    values = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).transform(stored)
     groups = connected_components(fingerprint_links(values, max_bits, block))
     placed = values.join(groups, values["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
