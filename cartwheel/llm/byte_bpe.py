@@ -12,6 +12,7 @@ Null text encodes to no tokens and decodes to no bytes.
 from __future__ import annotations
 
 from array import array
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -22,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from cartwheel.llm.vocabulary import SPLIT_PATTERN, read_ranks
+from cartwheel.llm.vocabulary import SPLIT_PATTERN, parse_ranks, read_vocabulary
 
 #: Pre-tokens whose ids a worker remembers before it starts afresh.
-CACHED_PRETOKENS = 200_000
+CACHED_PRETOKENS = 400_000
 
 
 def byte_characters() -> list[str]:
@@ -57,9 +58,9 @@ def build_model(ranks: dict[bytes, int]) -> bytes:
 class PretokenEncoder:
     """Ids of pre-tokens as packed 32-bit integers, remembered while they fit the cache."""
 
-    def __init__(self, ranks: dict[bytes, int], model: bytes):
+    def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.processor = sentencepiece.SentencePieceProcessor(model_proto=build_model(ranks))
         self.letters = np.array([ord(c) for c in byte_characters()], dtype="<u4")
         self.known: dict[str, bytes] = {}
 
@@ -88,22 +89,26 @@ class PretokenEncoder:
         return np.frombuffer(b"".join(map(self.known.__getitem__, pretokens)), np.int32)
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: bytes) -> PretokenEncoder:
+    """The encoder of a Python worker, which keeps what it knows from task to task."""
+    return PretokenEncoder(parse_ranks(vocabulary))
+
+
 def encoder(rank_file: str, pattern: str = SPLIT_PATTERN):
     """A function from a text column to its token ids (``array<int>``)."""
-    ranks = read_ranks(rank_file)
+    vocabulary = read_vocabulary(rank_file)
+    ranks = parse_ranks(vocabulary)
     if sorted(ranks.values()) != list(range(len(ranks))):
         raise ValueError("the ranks of a vocabulary must run from 0 without gaps")
-    model = build_model(ranks)
-    made: list[PretokenEncoder] = []
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        if not made:
-            made.append(PretokenEncoder(ranks, model))
+        known = worker_encoder(vocabulary)
         split = regex.compile(pattern).findall
         ids, ends = [], [0]
         for text in texts:
-            found = made[0].encode(split(text.as_py() or ""))
+            found = known.encode(split(text.as_py() or ""))
             ids.append(found)
             ends.append(ends[-1] + len(found))
         values = np.concatenate(ids) if ids else np.empty(0, np.int32)
@@ -114,7 +119,7 @@ def encoder(rank_file: str, pattern: str = SPLIT_PATTERN):
 
 def decoder(rank_file: str):
     """A function from a column of token ids back to the bytes of the text."""
-    ranks = read_ranks(rank_file)
+    ranks = parse_ranks(read_vocabulary(rank_file))
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:

@@ -111,13 +111,16 @@ class ItemIndex:
         for t, i, b in keys[:, new[shared >= self.least[keys[1, new]]]].T.tolist():
             own, budget, step = self.texts[i], int(self.budget[i]), int(self.step[i])
             low, end = int(starts[t]), int(starts[t + 1]) - 1
-            start = max(low, b * step - budget)
-            region = joined[start : min(end, (b + 2) * step + len(own) + budget)]
+            start = b * step - budget
+            # zeros stand for what lies before the text, so that every diagonal of the band exists
+            before = np.zeros(max(0, low - start), np.uint8)
+            region = np.concatenate((before, joined[max(low, start) : min(end, start + 2 * step + len(own) + 2 * budget)]))
             edits, stop = align(own, region, 2 * step + 2 * budget + 1)
             if edits <= budget:
                 stop = min(stop, len(region))
-                back = align(own[::-1], region[:stop][::-1], 2 * budget + 1)[1]
-                found = (edits, start - low + max(0, stop - back), start - low + stop)
+                backwards = np.concatenate((np.zeros(budget, np.uint8), region[:stop][::-1]))
+                size = align(own[::-1], backwards, 2 * budget + 1)[1] - budget
+                found = (edits, max(0, start + stop - size - low), start + stop - low)
                 best[t, i] = min(best.get((t, i), found), found)
         for (t, i), found in best.items():
             yield t, int(self.ids[i]), *found

@@ -84,7 +84,7 @@ def linked(vectors: np.ndarray, filters: list[np.ndarray], side: np.ndarray, buc
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     near = vectors @ vectors.T >= cosine
     np.fill_diagonal(near, False)
-    if side.any() and not side.all():
+    if side[0]:  # two different blocks: pairs within one of them are counted elsewhere
         near &= side[:, None] != side[None, :]
     rows = np.flatnonzero(near.any(axis=1))
     if len(rows):
@@ -103,7 +103,7 @@ def compare(cosine: float):
         ids, copies = group["vec_id"].to_numpy(), group["copies"].to_numpy()
         vectors = np.array(group["embedding"].combine_chunks().flatten(), np.float64).reshape(len(ids), -1)
         filters = [np.array(f) for f in group["filters"].to_numpy()]
-        side = group["second"].to_numpy()
+        side = group["side"].to_numpy()
         near = linked(vectors, filters, side, group["filter"][0].as_py(), cosine)
         for row in np.flatnonzero(near.any(axis=1)):
             yield int(ids[row]), None, int(copies[near[row]].sum())
@@ -166,7 +166,7 @@ def near_duplicates(embeddings: DataFrame, cosine: float = 0.95, block: int = BL
             "vec_id",
             "filter",
             F.xxhash64("filter", F.least("mine", "other"), F.greatest("mine", "other")).alias("bucket"),
-            (F.col("mine") > F.col("other")).alias("second"),
+            F.signum(F.col("mine") - F.col("other")).cast("int").alias("side"),
         )
     )
     found = (

@@ -17,6 +17,7 @@ no tokens.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.vocabulary import SPLIT_PATTERN, read_ranks
+from cartwheel.llm.vocabulary import SPLIT_PATTERN, parse_ranks, read_vocabulary
 
 #: Terminal counts a worker remembers before it starts afresh.
 CACHED_PRETOKENS = 300_000
@@ -75,13 +76,19 @@ def terminal_counts(strings: set[bytes], scores: dict[bytes, float]) -> dict[byt
     return found
 
 
+@lru_cache(maxsize=1)
+def worker_counts(vocabulary: bytes) -> tuple[dict[bytes, float], dict[str, int]]:
+    """Scores and known terminal counts of a Python worker, kept from task to task."""
+    return with_endings(unigram_scores(parse_ranks(vocabulary))), {}
+
+
 def token_counter(rank_file: str, pattern: str = SPLIT_PATTERN):
     """A function from a text column to its number of unigram tokens."""
-    scores = with_endings(unigram_scores(read_ranks(rank_file)))
-    known: dict[str, int] = {}
+    vocabulary = read_vocabulary(rank_file)
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
+        scores, known = worker_counts(vocabulary)
         split = regex.compile(pattern).findall
         counts: list[int] = []
 

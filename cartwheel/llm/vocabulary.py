@@ -14,10 +14,12 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes and their merge ranks from a file of ``base64 rank`` lines.
+def read_vocabulary(path: str) -> bytes:
+    """The rank file as it is; its size is bounded by the vocabulary, so it can travel with every task."""
+    with open(path, "rb") as file:
+        return file.read()
 
-    The size is bounded by the vocabulary, so it can travel with every task.
-    """
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+def parse_ranks(vocabulary: bytes) -> dict[bytes, int]:
+    """Token bytes and their merge ranks from lines of ``base64 rank``."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
