@@ -80,7 +80,7 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
     return secrets.unionByName(words.withColumn("is_random", F.lit(False)))
 
 
-def train_ratio(samples: DataFrame, smoothing: float = 0.5, symbols: int = 66) -> list[float]:
+def train_ratio(samples: DataFrame, smoothing: float = 10.0) -> list[float]:
     """Log-likelihood ratio of each pair of neighbouring characters, random over ordinary.
 
     The model holds one number per pair of ASCII codes, whatever the corpus size.
@@ -98,9 +98,13 @@ def train_ratio(samples: DataFrame, smoothing: float = 0.5, symbols: int = 66) -
     counts = {kind: [[0.0] * CODES for _ in range(CODES)] for kind in (True, False)}
     for p in pairs:
         counts[p["is_random"]][p["first"]][p["second"]] += p["n"]
+    alone = {kind: [sum(row[c] for row in counts[kind]) + 0.5 for c in range(CODES)] for kind in counts}
+
     def chance(kind: bool, first: int, second: int, total: float) -> float:
-        return log((counts[kind][first][second] + smoothing) / (total + smoothing * symbols))
+        single = alone[kind][second] / sum_of[kind]  # what few pairs can't tell, single characters do
+        return log((counts[kind][first][second] + smoothing * single) / (total + smoothing))
 
+    sum_of = {kind: sum(alone[kind]) for kind in alone}
     ratio = []
     for first in range(CODES):
         totals = {kind: sum(counts[kind][first]) for kind in counts}

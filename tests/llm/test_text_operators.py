@@ -210,7 +210,7 @@ def test_secrets_and_markov_models(spark):
     places = {i: dict(rows)[i].index(s) for i, s in hidden.items()}
     assert sum(got[i].spans == f"random:{at}:{at + 32}" for i, at in places.items()) >= 18
     assert all(got[i].spans.count("random") == 0 for i in range(190))
-    assert got[300].spans == "assign:0:22" and got[303].spans == "access:0:20,hex:21:45"
+    assert got[300].spans == "assign:0:21" and got[303].spans == "access:0:20,hex:21:45"
     assert got[301].spans == got[302].spans == got[304].spans == ""
 
 
