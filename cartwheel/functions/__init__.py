@@ -12,6 +12,7 @@ from cartwheel.functions.times import (
     month_start,
     strict_date,
     strict_timestamp,
+    zoneless,
 )
 
 __all__ = [
@@ -26,4 +27,5 @@ __all__ = [
     "strict_timestamp",
     "strip_whitespace",
     "trim_spaces",
+    "zoneless",
 ]

@@ -16,13 +16,15 @@ Results are ``timestamp_ntz``: no time zone is ever applied.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted timestamp text: date, then optionally 'T' or a space and a time.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?\z"
 # Accepted date text for strict date casts.
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def lenient_timestamp(text: Column) -> Column:
@@ -32,20 +34,23 @@ def lenient_timestamp(text: Column) -> Column:
 
 def strict_timestamp(text: Column, what: str = "timestamp") -> Column:
     """Parse ISO text to ``timestamp_ntz``; other non-null text fails the query."""
-    return (
-        F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(text.rlike(ISO_TIMESTAMP_PATTERN), text.cast("timestamp_ntz"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"cannot cast {what} text to timestamp: "), text)).cast("timestamp_ntz"))
-    )
+    return _parsed_or_error(text, lenient_timestamp(text), f"cannot cast {what} text to timestamp: ")
 
 
 def strict_date(text: Column, what: str = "date") -> Column:
     """Parse ``YYYY-MM-DD`` text to a date; other non-null text fails the query."""
-    return (
-        F.when(text.isNull(), F.lit(None).cast("date"))
-        .when(text.rlike(ISO_DATE_PATTERN), text.cast("date"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"cannot cast {what} text to date: "), text)).cast("date"))
-    )
+    parsed = F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
+    return _parsed_or_error(text, parsed, f"cannot cast {what} text to date: ")
+
+
+def _parsed_or_error(text: Column, parsed: Column, message: str) -> Column:
+    # also catches dates that the calendar lacks, whatever the session's ANSI mode
+    return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit(message), text))).otherwise(parsed)
+
+
+def zoneless(moment: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal; unlike ``F.lit`` it never passes through the session's time zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def month_start(ts: Column) -> Column:

@@ -9,6 +9,7 @@ from cartwheel.functions import ISO_TIMESTAMP_PATTERN, lenient_timestamp
 from cartwheel.functions.times import ISO_DATE_PATTERN
 from cartwheel.operators import quality as q
 from cartwheel.operators import sales, staging
+from cartwheel.sources.tables import EXPECTED_CUSTOMERS, EXPECTED_ORDERS
 
 GATE_CHECKS = [
     "schema_customers",
@@ -43,11 +44,20 @@ def _repeated_non_null_rows(df: DataFrame, key: str) -> DataFrame:
     return _repeated_rows(df.where(F.col(key).isNotNull()), key)
 
 
+def as_expected(df: DataFrame, expected: dict[str, str]) -> DataFrame:
+    """``df`` in its declared schema: an absent column, and a value of another type that can't be read, is null."""
+    return df.select(
+        *((F.col(c).try_cast(kind) if c in df.columns else F.lit(None).cast(kind)).alias(c) for c, kind in expected.items())
+    )
+
+
 def gate_counts(spark: SparkSession, customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Failure count of each of the seven raw checks, as one small DataFrame.
 
     Row-level checks on a table share one aggregate; duplicate checks are one
     grouped aggregate each.  Nothing is deduplicated or cleaned first.
+    A column that is absent or wrongly typed fails the schema check; the other
+    checks read it as null.
     """
     schema = q.shop_schema_check(spark, customers, orders)
     schema_counts = [
@@ -56,6 +66,7 @@ def gate_counts(spark: SparkSession, customers: DataFrame, orders: DataFrame) ->
         )
         for check, table in [("schema_customers", "shop_customers"), ("schema_orders", "shop_orders")]
     ]
+    customers, orders = as_expected(customers, EXPECTED_CUSTOMERS), as_expected(orders, EXPECTED_ORDERS)
     dup_ids = _repeated_non_null_rows(customers, "customer_id").select(
         F.lit("duplicate_customer_ids").alias("check"), "_failures"
     )

@@ -18,6 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions import zoneless
 from cartwheel.sources.tables import EXPECTED_CUSTOMERS, EXPECTED_ORDERS
 
 
@@ -185,8 +186,8 @@ def source_freshness(sources: dict[str, DataFrame], as_of: dt.datetime = DEFAULT
         )
         for name, df in sources.items()
     ]
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
-    age = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), as_of_col).cast("double") / F.lit(3600e6)
+    as_of_col = zoneless(as_of)
+    age = (as_of_col - F.col("max_loaded_at")).cast("interval second").cast("decimal(18,6)").cast("double") / 3600
     return union_all(frames).select(
         "source",
         "max_loaded_at",

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import (
+    zoneless,
     cents,
     cents_to_usd,
     lenient_timestamp,
@@ -267,7 +268,7 @@ def revenue_by_customer_name(
     """
     per_customer = (
         timed_orders(orders)
-        .where(F.col("order_time") >= F.lit(since).cast("timestamp_ntz"))
+        .where(F.col("order_time") >= zoneless(since))
         .groupBy("customer_id")
         .agg(F.sum(cents(F.col("total_usd"))).alias("_cents"))
     )

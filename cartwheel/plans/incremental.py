@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions import month_start
+from cartwheel.functions import month_start, zoneless
 from cartwheel.operators import cleaning, incremental
 from cartwheel.sources.store import fresh_folder, write_parquet
 from cartwheel.sources.tables import ShopTables
@@ -26,7 +26,7 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def _two_runs(spark: SparkSession, data_dir: str, literal: bool) -> DataFrame:
     orders = ShopTables(spark, data_dir).orders
     root = fresh_folder(spark, "rolling-average")
-    first = orders.where(F.col("ingestion_timestamp") < F.lit(FIRST_RUN_LOADED_BEFORE).cast("timestamp_ntz"))
+    first = orders.where(F.col("ingestion_timestamp") < zoneless(FIRST_RUN_LOADED_BEFORE))
     incremental.refresh_rolling_average(spark, first, root, literal=literal)
     return incremental.refresh_rolling_average(spark, orders, root, literal=literal)
 
@@ -64,7 +64,7 @@ def read_orders_since(spark: SparkSession, path: str, since: dt.datetime = DEFAU
     first_month = dt.date(since.year, since.month, 1)
     return spark.read.parquet(path).where(
         (F.col("order_month") >= F.lit(first_month))
-        & (F.col("order_time") >= F.lit(since).cast("timestamp_ntz"))
+        & (F.col("order_time") >= zoneless(since))
     )
 
 

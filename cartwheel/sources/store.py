@@ -2,8 +2,8 @@
 
 On a cluster every executor must see the same folder, so all stored output
 lives under the shared folder the session names in ``spark.checkpoint.dir``.
-When a session has none (a laptop or a test), a fresh local folder is made
-and registered as the checkpoint folder, so ``DataFrame.checkpoint()`` works
+When a session has none, a cluster uses the shared warehouse folder; on a
+single machine (a laptop or a test) a fresh local folder is made and registered as the checkpoint folder, so ``DataFrame.checkpoint()`` works
 too.
 
 Tables that a job both reads and rewrites (incremental marts, upserts) are
@@ -30,6 +30,9 @@ def storage_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        root = spark.conf.get("spark.sql.warehouse.dir")  # shared, unlike any machine's own folders
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = tempfile.mkdtemp(prefix="cartwheel-")
         spark.sparkContext.setCheckpointDir(root)
