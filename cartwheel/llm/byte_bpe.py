@@ -26,7 +26,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from cartwheel.llm.vocabulary import SPLIT_PATTERN, parse_ranks, read_vocabulary
 
 #: Pre-tokens whose ids a worker remembers before it starts afresh.
-CACHED_PRETOKENS = 400_000
+CACHED_PRETOKENS = 150_000
 
 
 def byte_characters() -> list[str]:

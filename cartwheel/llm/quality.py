@@ -27,7 +27,7 @@ from cartwheel.llm.stored import stored
 
 
 #: UTF-8 bytes of text in a block, on average.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: One trusted document in so many is held out.
 FOLDS = 5
 

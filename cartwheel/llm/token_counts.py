@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm.vocabulary import SPLIT_PATTERN, parse_ranks, read_vocabulary
 
 #: Terminal counts a worker remembers before it starts afresh.
-CACHED_PRETOKENS = 300_000
+CACHED_PRETOKENS = 150_000
 #: Characters of text whose pre-tokens are inserted together.
 CHARACTERS_AT_ONCE = 4_000_000
 
