@@ -2,25 +2,27 @@
 
 from pyspark.sql import DataFrame
 
-from cartwheel.sources.store import storage_root
+from cartwheel.sources.store import fresh_folder
 
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint folder and read from there.
+    """``df`` written as Parquet to the session's shared folder and read from there.
 
     All executors share that folder, so the step survives the loss of any of
-    them.  The shuffle files that led to it are removed at once.
+    them.  Parquet takes a fraction of the space of a checkpoint, which Spark
+    writes uncompressed.  The shuffle files that led to it are removed at once.
     """
     spark = df.sparkSession
-    storage_root(spark)  # names a checkpoint folder where the session has none
+    path = fresh_folder(spark, "step")
     before = spark.conf.get(CLEAN_UP, None)
     spark.conf.set(CLEAN_UP, "true")
     try:
-        return df.select("*").checkpoint()
+        df.write.parquet(path)
     finally:
         if before is None:
             spark.conf.unset(CLEAN_UP)
         else:
             spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
