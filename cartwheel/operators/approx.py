@@ -1,37 +1,29 @@
 """Approximate metrics with bounded error and bounded memory.
 
-* Distinct sessions use HyperLogLog sketches (``hll_sketch_agg``), which merge
-  across partitions and days; with 2^16 registers the relative standard
-  error is about 0.4 %, and small sets are counted almost exactly.
+* Distinct sessions use HyperLogLog++ with a relative standard error of 0.4 %.
+  Copies of an event and the order of rows make no difference to it.
 * Revenue quantiles use Spark's ``percentile_approx`` with a rank error of
   at most one ten-thousandth of the values.
-* Most viewed products use a Misra–Gries summary: every partition keeps at
-  most ``counters`` (product, count) pairs, so the shuffle is bounded by
-  ``counters`` rows per partition however many products exist, and each
-  estimate undercounts by at most V / (counters + 1) for V page views.
+* Most viewed products use Spark's frequent-items sketch ``approx_top_k``.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions import cents, cents_to_usd
+from cartwheel.functions import cents_to_usd
+from cartwheel.operators.clickstream import PAGE_VIEW
+from cartwheel.sources.store import storage_root
 
-HLL_LG_K = 16
+DISTINCT_ERROR = 0.004
 QUANTILE_ACCURACY = 10000
 QUANTILE_PROBABILITIES = [0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
 
 
-def approx_distinct(column: str, lg_k: int = HLL_LG_K) -> F.Column:
-    """Estimated number of distinct non-null values of ``column`` (a whole number)."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)), F.lit(0)).cast("bigint")
-
-
 def approx_total_sessions(clean_events: DataFrame) -> DataFrame:
-    """Estimated distinct sessions of cleaned events."""
-    return clean_events.agg(approx_distinct("session_id").alias("total_sessions_estimate"))
+    """Estimated distinct sessions of cleaned events; repeated events may stay in."""
+    return clean_events.agg(F.approx_count_distinct("session_id", DISTINCT_ERROR).alias("total_sessions_estimate"))
 
 
 def approx_daily_sessions(clean_events: DataFrame) -> DataFrame:
@@ -39,7 +31,7 @@ def approx_daily_sessions(clean_events: DataFrame) -> DataFrame:
     return (
         clean_events.where(F.col("timestamp").isNotNull() & F.col("session_id").isNotNull())
         .groupBy(F.to_date("timestamp").alias("date"))
-        .agg(approx_distinct("session_id").alias("sessions_estimate"))
+        .agg(F.approx_count_distinct("session_id", DISTINCT_ERROR).alias("sessions_estimate"))
     )
 
 
@@ -61,59 +53,33 @@ def approx_revenue_quantiles(customer_revenue_cents: DataFrame, probabilities=No
     )
 
 
-def _misra_gries(counters: int):
-    """Per-partition summariser for ``mapInPandas``.
-
-    Self-contained (no module-level helpers), so Spark ships it to Python
-    workers by value and the package need not be installed on executors.
-    """
+def approx_most_visited(clean_events: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """Up to ``k`` most viewed products with estimated page views, ties by product id.
 
-    def summarise(batches):
-        def reduce(counts):
-            # keep at most `counters` counters, lowering all by the next largest
-            if len(counts) <= counters:
-                return counts
-            ordered = counts.sort_values(ascending=False)
-            kept = ordered.iloc[:counters] - ordered.iloc[counters]
-            return kept[kept > 0]
-
-        counts = None
-        for batch in batches:
-            c = batch["product_id"].dropna().value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-            if len(counts) > 4 * counters:
-                counts = reduce(counts)
-        if counts is not None and len(counts):
-            counts = reduce(counts)
-            yield pd.DataFrame({"product_id": counts.index.astype("int64"), "_count": counts.values.astype("int64")})
-
-    return summarise
-
-
-def approx_most_visited(clean_events: DataFrame, k: int = 10, counters: int = 2000) -> DataFrame:
-    """Up to ``k`` most viewed products with estimated page views.
-
-    Partitions summarise their page views into at most ``counters`` counters;
-    the summaries are summed per product (a small shuffle) and the ``k``
-    largest estimates are returned, ties by product id.
+    Each task tracks at most ``tracked`` products, so neither its memory nor
+    the shuffle grows with the number of products.
     """
-    views = clean_events.where(
-        (F.col("event_type") == F.lit("page_view")) & F.col("event_id").isNotNull()
-    ).select("product_id")
-    summaries = views.mapInPandas(_misra_gries(counters), "product_id bigint, _count bigint")
+    views = clean_events.where((F.col("event_type") == PAGE_VIEW) & F.col("event_id").isNotNull())
+    top = views.agg(F.expr(f"approx_top_k(product_id, {2 * k}, {tracked})").alias("top"))
     return (
-        summaries.groupBy("product_id")
-        .agg(F.sum("_count").alias("views_estimate"))
+        top.select(F.inline("top"))
+        .select(F.col("item").alias("product_id"), F.col("count").alias("views_estimate"))
         .orderBy(F.col("views_estimate").desc(), F.col("product_id").asc_nulls_last())
         .limit(k)
     )
 
 
-__all__ = [
-    "approx_daily_sessions",
-    "approx_distinct",
-    "approx_most_visited",
-    "approx_revenue_quantiles",
-    "approx_total_sessions",
-    "cents",
-]
+def customer_revenue_bands(customer_revenue_cents: DataFrame, probabilities=None) -> DataFrame:
+    """Every customer with its revenue and band: 1 plus the number of quantile cuts below its revenue.
+
+    Without revenue the band is null.  The revenue per customer is stored once
+    and serves both the cuts and the result.
+    """
+    storage_root(customer_revenue_cents.sparkSession)
+    revenue = customer_revenue_cents.checkpoint()
+    ps = [float(p) for p in probabilities or QUANTILE_PROBABILITIES]
+    cuts = revenue.agg(F.percentile_approx("_cents", ps, QUANTILE_ACCURACY)).first()[0] or []  # a number for each of ps
+    band = F.when(F.col("_cents").isNotNull(), F.lit(1))
+    for cut in cuts:
+        band = band + (F.col("_cents") > cut).cast("int")
+    return revenue.select("customer_id", cents_to_usd(F.col("_cents")).alias("total_revenue"), band.alias("revenue_band"))

@@ -55,12 +55,7 @@ def clean_customers(customers: DataFrame) -> DataFrame:
 
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Parse order time, drop rows without id or total, fill customer 0, deduplicate."""
-    return (
-        orders.transform(coerce_timestamp, "order_time")
-        .transform(drop_missing, ["order_id", "total_usd"])
-        .transform(fill_missing, {"customer_id": 0})
-        .transform(drop_duplicate_rows)
-    )
+    return orders.transform(prepare_orders).transform(drop_duplicate_rows)
 
 
 def clean_products(products: DataFrame) -> DataFrame:
@@ -79,12 +74,7 @@ def clean_order_items(order_items: DataFrame) -> DataFrame:
 
 def clean_events(events: DataFrame) -> DataFrame:
     """Parse event time, drop untyped events, fill product 0, deduplicate."""
-    return (
-        events.transform(coerce_timestamp, "timestamp")
-        .transform(drop_missing, ["event_type"])
-        .transform(fill_missing, {"product_id": 0})
-        .transform(drop_duplicate_rows)
-    )
+    return events.transform(prepare_events).transform(drop_duplicate_rows)
 
 
 def clean_sessions(sessions: DataFrame) -> DataFrame:

@@ -467,3 +467,91 @@ def product_scorecard(clean_products: DataFrame, clean_items: DataFrame, clean_e
             F.coalesce(F.col("_lines") > 0, F.lit(False)).alias("ever_ordered"),
         )
     )
+
+
+def category_product_mix(products: DataFrame, order_items: DataFrame, k: int = 10) -> DataFrame:
+    """Line revenue per staged category, and how much of it the ``k`` best-selling products bring."""
+    per_product = (
+        staged_categories(products)
+        .join(_product_line_cents(order_items), "product_id", "left")
+        .groupBy("category", "product_id")
+        .agg(F.sum("_cents").alias("_cents"))
+    )
+    place = F.row_number().over(Window.partitionBy("category").orderBy(F.col("_cents").desc_nulls_last()))
+    best = (
+        per_product.withColumn("_place", place)
+        .where(F.col("_place") <= k)
+        .groupBy(F.col("category").alias("_category"))
+        .agg(F.sum("_cents").alias("_best"))
+    )
+    totals = per_product.groupBy("category").agg(F.sum("_cents").alias("_cents"))
+    return totals.join(best, F.col("category").eqNullSafe(F.col("_category"))).select(
+        "category",
+        cents_to_usd(F.col("_cents")).alias("total_sales"),
+        cents_to_usd(F.col("_best")).alias(f"top{k}_sales"),
+        percent_of(F.col("_best"), F.col("_cents")).alias(f"top{k}_share"),
+    )
+
+
+def _latest(df: DataFrame, key: str, value: str) -> DataFrame:
+    """The newest known ``value`` per ``key``; of several loaded together, the highest."""
+    newest = F.max(F.struct("ingestion_timestamp", value))[value]
+    return df.where(F.col(value).isNotNull()).groupBy(key).agg(newest.alias(value))
+
+
+def product_profit(orders: DataFrame, clean_order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, sales after the order's discount, cost and profit per product.
+
+    Lines are summed per order and product before the discount is joined, and
+    per product before the cost is.  Money stays in whole millionths of a
+    dollar, so sums are exact.
+    """
+    lines = (
+        staged_line_values(clean_order_items)
+        .where(F.col("product_id").isNotNull() & F.col("line_cents").isNotNull())
+        .groupBy("order_id", "product_id")
+        .agg(F.sum("quantity").alias("units"), F.sum("line_cents").alias("_cents"))
+    )
+    paid = F.col("_cents") * (100 - F.coalesce("discount_pct", F.lit(0)))
+    sold = (
+        lines.join(_latest(orders, "order_id", "discount_pct"), "order_id", "left")
+        .groupBy("product_id")
+        .agg(F.sum("units").alias("units"), (F.sum(paid).cast("decimal(30,0)") * 100).alias("_net"))
+    )
+    unit_cost = (F.col("cost_usd").cast("decimal(18,6)") * 1_000_000).cast("decimal(18,0)")
+    cost = F.col("units").cast("decimal(19,0)") * unit_cost
+    usd = lambda millionths: millionths.cast("double") / 1e6
+    return sold.join(_latest(products, "product_id", "cost_usd"), "product_id", "left").select(
+        "product_id",
+        "units",
+        usd(F.col("_net")).alias("net_sales"),
+        usd(cost).alias("cost"),
+        usd(F.col("_net") - cost).alias("profit"),
+    )
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order in each later month.
+
+    Takes orders with parsed times; repeated rows may stay in.
+    """
+    months = (
+        orders.where(F.col("order_time").isNotNull())
+        .select("customer_id", F.trunc(F.to_date("order_time"), "month").alias("month"))
+        .distinct()
+    )
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    active = (
+        months.withColumn("cohort_month", first)
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count("*").alias("active_customers"))
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        (100.0 * F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    )

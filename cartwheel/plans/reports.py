@@ -101,6 +101,28 @@ def device_bounce_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return clickstream.device_bounce_rate(c.events, c.sessions)
 
 
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that go from viewing a page to the cart, to checkout and to a purchase."""
+    return clickstream.purchase_funnel(cleaning.prepare_events(ShopTables(spark, data_dir).events))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers who order again in later months."""
+    return sales.cohort_retention(cleaning.prepare_orders(ShopTables(spark, data_dir).orders))
+
+
+def product_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales after discounts, cost and profit per product."""
+    t = ShopTables(spark, data_dir)
+    return sales.product_profit(t.orders, cleaning.clean_order_items(t.order_items), t.products)
+
+
+def category_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's revenue its ten best-selling products bring."""
+    t = ShopTables(spark, data_dir)
+    return sales.category_product_mix(t.products, t.order_items)
+
+
 def kpi_row(clean_orders: DataFrame, clean_events: DataFrame) -> DataFrame:
     """The three headline KPIs as one row: repeat customers, sessions, bounce rate."""
     repeat = sales.repeat_customer_percentage(clean_orders)

@@ -49,11 +49,29 @@ def test_most_visited_estimates_within_bounds(spark, sf001):
     total = views.count()
     exact = {r.product_id: r.views for r in clickstream.product_views(events).collect()}
     tenth = sorted(exact.values(), reverse=True)[9]
-    # a small summary forces the counters to be reduced on this data
-    for counters in (2000, 20):
-        got = {r.product_id: r.views_estimate for r in approx.approx_most_visited(events, 10, counters).collect()}
-        bound = total / (counters + 1)
-        assert all(0 <= exact[p] - v <= bound for p, v in got.items())
-        if counters == 2000:
-            assert all(p in got for p, v in exact.items() if v > tenth + 0.002 * total)
-            assert all(exact[p] >= tenth - 0.002 * total for p in got)
+    got = {r.product_id: r.views_estimate for r in approx.approx_most_visited(events).collect()}
+    assert len(got) == 10
+    assert all(abs(exact[p] - v) <= 0.001 * total for p, v in got.items())
+    assert all(p in got for p, v in exact.items() if v > tenth + 0.002 * total)
+    assert all(exact[p] >= tenth - 0.002 * total for p in got)
+
+
+def test_session_estimate_ignores_row_order_and_copies(spark):
+    sessions = spark.range(120_000).select((F.col("id") * 7919 % 60_000).alias("session_id"))
+    orders = [sessions, sessions.orderBy(F.desc("session_id")), sessions.orderBy(F.xxhash64("session_id")), sessions.distinct()]
+    estimates_ = {approx.approx_total_sessions(o).first()[0] for o in orders}
+    assert len(estimates_) == 1
+    assert abs(estimates_.pop() - 60_000) <= 0.02 * 60_000
+
+
+def test_revenue_bands_count_the_cuts_below(spark):
+    rows = [(i, i * 100) for i in range(1, 1001)] + [(None, 50_000), (2000, None)]
+    revenue = spark.createDataFrame(rows, "customer_id long, _cents long")
+    got = approx.customer_revenue_bands(revenue).collect()
+    assert len(got) == len(rows)
+    cuts = [10, 100, 250, 500, 750, 900, 990]
+    for r in got:
+        near = [sum(c + slack < r.total_revenue for c in cuts) + 1 for slack in (-10, 10)] if r.total_revenue else None
+        assert r.revenue_band is None if near is None else near[1] <= r.revenue_band <= near[0]
+    empty = approx.customer_revenue_bands(revenue.where("customer_id = 2000")).collect()
+    assert [tuple(r) for r in empty] == [(2000, None, None)]
