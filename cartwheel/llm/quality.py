@@ -18,6 +18,8 @@ count as trusted only if they agree.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,7 +29,9 @@ from cartwheel.llm.stored import stored
 
 
 #: UTF-8 bytes of text in a block, on average.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 16 << 20
+#: n-grams sorted at once.
+GRAMS_AT_ONCE = 1 << 21
 #: One trusted document in so many is held out.
 FOLDS = 5
 
@@ -42,6 +46,26 @@ def text_grams(text: str | None, order: int) -> np.ndarray:
     return grams
 
 
+def counted_grams(texts: Iterable[str | None], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of the texts, sorted, and how often each occurs."""
+    grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    waiting: list[np.ndarray] = []
+    size = 0
+
+    def fold() -> tuple[np.ndarray, np.ndarray]:
+        new, n = np.unique(np.concatenate(waiting), return_counts=True)
+        merged, place = np.unique(np.concatenate((grams, new)), return_inverse=True)
+        return merged, np.bincount(place, np.concatenate((counts, n)), len(merged)).astype(np.int64)
+
+    for text in texts:
+        waiting.append(text_grams(text, order))
+        size += len(waiting[-1])
+        if size > GRAMS_AT_ONCE:
+            grams, counts = fold()
+            waiting, size = [], 0
+    return fold() if waiting else (grams, counts)
+
+
 def in_blocks(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts and label cards of the same document in the same block.
 
@@ -75,11 +99,9 @@ def block_grams(blocks: DataFrame, order: int) -> DataFrame:
 
     def grams(table: pa.Table) -> pa.Table:
         texts, use = split_block(table)
-        parts = {True: [np.empty(0, np.int64)], False: [np.empty(0, np.int64)]}
-        for text, u in zip(texts["text"], use):
-            parts[u == 1].append(text_grams(text.as_py(), order))
-        trained, counts = np.unique(np.concatenate(parts[True]), return_counts=True)
-        others = np.setdiff1d(np.unique(np.concatenate(parts[False])), trained, assume_unique=True)
+        of = lambda chosen: (texts["text"][int(i)].as_py() for i in np.flatnonzero(chosen))
+        trained, counts = counted_grams(of(use == 1), order)
+        others = np.setdiff1d(counted_grams(of(use != 1), order)[0], trained, assume_unique=True)
         gram, n = np.concatenate((trained, others)), np.concatenate((counts, np.zeros(len(others), np.int64)))
         block = np.full(len(gram), table["block"][0].as_py(), np.int64)
         return pa.table({"block": block, "gram": gram, "n": n})
