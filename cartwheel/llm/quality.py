@@ -22,6 +22,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +33,22 @@ from cartwheel.llm.stored import stored
 BLOCK_BYTES = 16 << 20
 #: n-grams sorted at once.
 GRAMS_AT_ONCE = 1 << 21
+#: n-grams stored in a row.
+GRAMS_IN_ROW = 1 << 16
 #: One trusted document in so many is held out.
 FOLDS = 5
 
 
-def text_grams(text: str | None, order: int) -> np.ndarray:
-    """One n-gram for each byte of the text: its last byte lowest, zeros before the start."""
-    padded = np.frombuffer(b"\0" * (order - 1) + (text or "").encode(), np.uint8)
+def packed(texts: pa.Array) -> pa.Array:
+    """Each text compressed, as it crosses the network twice."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array((pack(t.as_py().encode()) if t.as_py() else None for t in texts), pa.binary())
+
+
+def text_grams(text: bytes | None, order: int) -> np.ndarray:
+    """One n-gram for each byte of the packed text: its last byte lowest, zeros before the start."""
+    raw = zstandard.ZstdDecompressor().decompress(text) if text else b""
+    padded = np.frombuffer(b"\0" * (order - 1) + raw, np.uint8)
     length = len(padded) - order + 1
     grams = np.zeros(length, np.int64)
     for i in range(order):
@@ -46,7 +56,7 @@ def text_grams(text: str | None, order: int) -> np.ndarray:
     return grams
 
 
-def counted_grams(texts: Iterable[str | None], order: int) -> tuple[np.ndarray, np.ndarray]:
+def counted_grams(texts: Iterable[bytes | None], order: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of the texts, sorted, and how often each occurs."""
     grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
     waiting: list[np.ndarray] = []
@@ -80,10 +90,11 @@ def in_blocks(docs: DataFrame, labels: DataFrame) -> DataFrame:
         block,
         "doc_id",
         F.lit(None).cast("string").alias("lang"),
-        F.lit(None).cast("string").alias("text"),
+        F.lit(None).cast("binary").alias("text"),
         F.when(~F.col("trusted"), 3).when(fold == 0, 2).otherwise(1).alias("use"),
     )
-    return docs.select(block, "doc_id", "lang", "text", F.lit(0).alias("use")).unionByName(cards)
+    text = F.arrow_udf(packed, "binary")("text").alias("text")
+    return docs.select(block, "doc_id", "lang", text, F.lit(0).alias("use")).unionByName(cards)
 
 
 def split_block(block: pa.Table) -> tuple[pa.Table, np.ndarray]:
@@ -95,7 +106,7 @@ def split_block(block: pa.Table) -> tuple[pa.Table, np.ndarray]:
 
 
 def block_grams(blocks: DataFrame, order: int) -> DataFrame:
-    """(block, gram, n): the distinct n-grams of each block, and how often its training documents have them."""
+    """(block, gram, n): lists of the distinct n-grams of each block, and how often its training documents have them."""
 
     def grams(table: pa.Table) -> pa.Table:
         texts, use = split_block(table)
@@ -103,10 +114,11 @@ def block_grams(blocks: DataFrame, order: int) -> DataFrame:
         trained, counts = counted_grams(of(use == 1), order)
         others = np.setdiff1d(counted_grams(of(use != 1), order)[0], trained, assume_unique=True)
         gram, n = np.concatenate((trained, others)), np.concatenate((counts, np.zeros(len(others), np.int64)))
-        block = np.full(len(gram), table["block"][0].as_py(), np.int64)
-        return pa.table({"block": block, "gram": gram, "n": n})
+        ends = pa.array(np.append(np.arange(0, len(gram), GRAMS_IN_ROW), len(gram)), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, pa.array(c)) for c in (gram, n.astype(np.int32))]
+        return pa.table([pa.array([table["block"][0].as_py()] * (len(ends) - 1), pa.int64()), *lists], ["block", "gram", "n"])
 
-    return blocks.groupBy("block").applyInArrow(grams, "block long, gram long, n long")
+    return blocks.groupBy("block").applyInArrow(grams, "block long, gram array<long>, n array<int>")
 
 
 def last_bytes(gram: Column, count: int) -> Column:
@@ -152,14 +164,15 @@ def gram_losses(grams: DataFrame, order: int) -> DataFrame:
             .join(kept, "last", "left")
             .select("gram", chance.alias("chance"))
         )
-    return found.select("gram", (-F.log("chance")).alias("loss"))
+    return found.select("gram", (-F.log("chance")).cast("float").alias("loss"))
 
 
 def perplexities(docs: DataFrame, labels: DataFrame, order: int = 5) -> DataFrame:
     """(doc_id, lang, perplexity, held_out) for every document with text."""
     blocks = in_blocks(docs, labels)
     grams = block_grams(blocks, order).transform(stored)
-    losses = grams.select("block", "gram").join(gram_losses(grams, order), "gram")
+    losses = gram_losses(grams.select(F.inline(F.arrays_zip("gram", "n"))), order).transform(stored)
+    losses = grams.select("block", F.explode("gram").alias("gram")).join(losses, "gram")
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
         texts, use = split_block(table)
@@ -169,7 +182,7 @@ def perplexities(docs: DataFrame, labels: DataFrame, order: int = 5) -> DataFram
         means = []
         for text in texts["text"]:
             own = np.sort(text_grams(text.as_py(), order))
-            means.append(losses[np.searchsorted(grams, own)].mean() if len(own) else None)
+            means.append(losses[np.searchsorted(grams, own)].mean(dtype=float) if len(own) else None)
         return pa.table(
             {
                 "doc_id": texts["doc_id"],
