@@ -8,6 +8,7 @@ from cartwheel.functions.money import cents, cents_to_usd, percent_of, round_cen
 from cartwheel.functions.text import strip_whitespace, trim_spaces
 from cartwheel.functions.times import (
     ISO_TIMESTAMP_PATTERN,
+    formatted_timestamp,
     lenient_timestamp,
     month_start,
     strict_date,
@@ -19,6 +20,7 @@ __all__ = [
     "ISO_TIMESTAMP_PATTERN",
     "cents",
     "cents_to_usd",
+    "formatted_timestamp",
     "lenient_timestamp",
     "month_start",
     "percent_of",

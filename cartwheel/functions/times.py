@@ -17,6 +17,7 @@ Results are ``timestamp_ntz``: no time zone is ever applied.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,12 +27,29 @@ ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)
 # Accepted date text for strict date casts.
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
+# Parts of a declared time format, largest first.
+PARTS = ["yyyy", "MM", "dd", "HH", "mm", "ss"]
+
 
 def lenient_timestamp(text: Column) -> Column:
     """Parse ISO text to ``timestamp_ntz``; any other text becomes null."""
     return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def formatted_timestamp(text: Column, form: str) -> Column:
+    """Parse text written in ``form``, such as ``MM/dd/yyyy HH:mm``; any other text becomes null.
+
+    Every part (yyyy, MM, dd, HH, mm, ss) has all its digits.  A missing time is midnight.
+    """
+    pieces = re.split("(yyyy|MM|dd|HH|mm|ss)", form)
+    parts = pieces[1::2]
+    pattern = "".join(rf"(\d{{{len(p)}}})" if i % 2 else re.escape(p) for i, p in enumerate(pieces))
+    pattern = rf"^{pattern}\z"
+    digits = [F.regexp_extract(text, pattern, parts.index(p) + 1) if p in parts else F.lit("00") for p in PARTS]
+    iso = F.concat(F.concat_ws("-", *digits[:3]), F.lit(" "), F.concat_ws(":", *digits[3:]))
+    return F.when(text.rlike(pattern), iso.try_cast("timestamp_ntz"))
+
+
 def strict_timestamp(text: Column, what: str = "timestamp") -> Column:
     """Parse ISO text to ``timestamp_ntz``; other non-null text fails the query."""
     return _parsed_or_error(text, lenient_timestamp(text), f"cannot cast {what} text to timestamp: ")

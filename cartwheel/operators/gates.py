@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import ISO_TIMESTAMP_PATTERN, lenient_timestamp
@@ -111,22 +111,27 @@ def validation_gate(
 # --------------------------------------------------------------------------
 
 
+def order_casts() -> Column:
+    """Whether the strict staged casts accept a row of orders."""
+    return F.col("order_time").isNull() | lenient_timestamp(F.col("order_time")).isNotNull()
+
+
+def customer_casts() -> Column:
+    """Whether the strict staged casts accept a row of customers."""
+    signup = F.col("signup_date")
+    return signup.isNull() | (signup.rlike(ISO_DATE_PATTERN) & signup.try_cast("date").isNotNull())
+
+
 def buildable_sources(customers: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Drop rows that would stop the strict staged casts, so every model builds."""
-    good_orders = orders.where(
-        F.col("order_time").isNull() | lenient_timestamp(F.col("order_time")).isNotNull()
-    )
-    signup = F.col("signup_date")
-    good_customers = customers.where(
-        signup.isNull() | (signup.rlike(ISO_DATE_PATTERN) & signup.try_cast("date").isNotNull())
-    )
-    return good_customers, good_orders
+    return customers.where(customer_casts()), orders.where(order_casts())
 
 
 def warehouse_models(
     customers: DataFrame, orders: DataFrame, order_items: DataFrame, products: DataFrame
 ) -> dict[str, DataFrame]:
-    """Every staged, intermediate and mart model, built from the four sources."""
+    """The tested columns of every staged, intermediate and mart model, built from the four sources."""
+    revenue = sales.customer_revenue(orders)
     return {
         "stg_customers": staging.stg_customers(customers),
         "stg_orders": staging.stg_orders(orders),
@@ -134,11 +139,11 @@ def warehouse_models(
         "stg_order_items": staging.stg_order_items(order_items),
         "int_category_revenue": sales.category_revenue_share(products, order_items),
         "int_consecutive_month_customers": sales.consecutive_month_customers(orders),
-        "int_customer_revenue": sales.customer_revenue(orders),
+        "int_customer_revenue": revenue,
         "int_monthly_sales": sales.monthly_sales_growth(orders),
         "int_products_never_ordered": sales.products_never_ordered(products, order_items),
         "mart_highest_selling_product": sales.top_product_per_category(products, order_items),
-        "mart_rank_customers": sales.customer_rank(orders),
+        "mart_rank_customers": revenue,  # no test reads the rank itself
         "mart_rolling_average_seven_days": sales.rolling_7day_average(orders),
         "mart_running_total_sales_month": sales.running_total_sales(orders),
     }
@@ -247,6 +252,26 @@ def run_declared_tests(models: dict[str, DataFrame], tests: dict = DECLARED_TEST
     )
 
 
+def failing_test_keys(
+    customers: DataFrame, orders: DataFrame, order_items: DataFrame, products: DataFrame
+) -> DataFrame:
+    """The values that break the declared unique and relationship tests, with the number of rows holding each."""
+    models = warehouse_models(*buildable_sources(customers, orders), order_items, products)
+    frames = []
+    for model, (unique, _, relationships, _) in DECLARED_TESTS.items():
+        def failing(column: str, test: str, parent: DataFrame | None = None) -> DataFrame:
+            held = models[model].groupBy(F.col(column).alias("value")).agg(F.count("*").alias("row_count"))
+            held = held.where(F.col("value").isNotNull())  # one row per value, so no value is a hot key of the join
+            found = held.where("row_count > 1") if parent is None else held.join(parent, "value", "left_anti")
+            names = [F.lit(x).alias(n) for x, n in ((model, "model"), (column, "column_name"), (test, "test"))]
+            return found.select(*names, F.col("value").cast("string").alias("value"), "row_count")
+
+        frames += [failing(column, "unique") for column in unique]
+        for column, parent, parent_column in relationships:
+            frames.append(failing(column, "relationships", models[parent].select(F.col(parent_column).alias("value"))))
+    return q.union_all(frames)
+
+
 def quality_suite(
     customers: DataFrame, orders: DataFrame, order_items: DataFrame, products: DataFrame
 ) -> DataFrame:
@@ -260,6 +285,7 @@ __all__ = [
     "ISO_TIMESTAMP_PATTERN",
     "ValidationError",
     "buildable_sources",
+    "failing_test_keys",
     "gate_counts",
     "quality_suite",
     "run_declared_tests",

@@ -555,3 +555,30 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
         "active_customers",
         (100.0 * F.col("active_customers") / F.col("cohort_size")).alias("retention"),
     )
+
+def stock_cover(
+    inventory: DataFrame, clean_items: DataFrame, orders: DataFrame, as_of: dt.datetime, days: int
+) -> DataFrame:
+    """Days that the stock of each product lasts at the rate of the ``days`` before ``as_of``.
+
+    A line counts once, however often its order was delivered.  Stock is the
+    sum over all warehouses; without sales in the window the cover is null.
+    """
+    placed = F.col("order_time")
+    recent = orders.where((placed >= zoneless(as_of - dt.timedelta(days=days))) & (placed < zoneless(as_of)))
+    sold = clean_items.join(recent.select("order_id"), "order_id", "left_semi").groupBy("product_id")
+    sold = sold.agg(F.sum(F.col("quantity").cast("bigint")).alias("units_sold"))
+    stock = F.coalesce(F.sum(F.col("stock").cast("bigint")), F.lit(0)).cast("bigint").alias("stock")
+    units = F.coalesce("units_sold", F.lit(0)).cast("bigint")
+    return (
+        inventory.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(stock)
+        .join(sold, "product_id", "left")
+        .select(
+            "product_id",
+            "stock",
+            units.alias("units_sold"),
+            F.when(units > 0, (F.col("stock") * days).cast("double") / units.cast("double")).alias("days_of_cover"),
+        )
+    )

@@ -77,6 +77,12 @@ def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.validation_gate(spark, t.customers, t.orders, mode="report")
 
 
+def failing_test_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key values that break a declared unique or relationship test, so that they can be repaired."""
+    t = ShopTables(spark, data_dir)
+    return gates.failing_test_keys(t.customers, t.orders, t.order_items, t.products)
+
+
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 55 declared tests on staged, intermediate and mart models."""
     t = ShopTables(spark, data_dir)

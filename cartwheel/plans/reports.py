@@ -8,12 +8,15 @@ so every report reads Parquet that was already deduplicated once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import cleaning, clickstream, gates, sales
+from cartwheel.sources.csv import count_failed_casts
 from cartwheel.sources.store import fresh_folder, write_parquet
-from cartwheel.sources.tables import ShopTables
+from cartwheel.sources.tables import RAW_SCHEMAS, CsvShopTables, ShopTables
 
 
 def _clean(spark: SparkSession, data_dir: str):
@@ -123,6 +126,16 @@ def category_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.category_product_mix(t.products, t.order_items)
 
 
+def stock_cover(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2025, 7, 1), days: int = 28
+) -> DataFrame:
+    """How many days each product's stock lasts at its rate of sale in the ``days`` before ``as_of``."""
+    t = ShopTables(spark, data_dir)
+    return sales.stock_cover(
+        t.inventory, cleaning.clean_order_items(t.order_items), cleaning.prepare_orders(t.orders), as_of, days
+    )
+
+
 def kpi_row(clean_orders: DataFrame, clean_events: DataFrame) -> DataFrame:
     """The three headline KPIs as one row: repeat customers, sessions, bounce rate."""
     repeat = sales.repeat_customer_percentage(clean_orders)
@@ -155,20 +168,28 @@ REPORTS = {
 }
 
 
-def run_daily_report(spark: SparkSession, raw_dir: str, out_dir: str, mode: str = "fail") -> DataFrame:
+def run_daily_report(
+    spark: SparkSession, raw_dir: str, out_dir: str, mode: str = "fail", csv: bool = False, multiline: bool = True
+) -> DataFrame:
     """The nightly batch: gate, silver tables, reports.  Returns ``(output, row_count)``.
 
     In ``fail`` mode the gate runs first and raises on the first failing check
     before anything is written.  Every output is replaced whole through
     Spark's job commit, so a rerun after a stop part-way rewrites each output
     completely and leaves exactly the same files as an uninterrupted run.
+
+    With ``csv``, ``raw_dir`` holds headered CSV; ``failed_casts`` beside the
+    outputs then counts, per column, the values that didn't fit its type.
     """
-    tables = ShopTables(spark, raw_dir)
+    tables = CsvShopTables(spark, raw_dir, multiline) if csv else ShopTables(spark, raw_dir)
     if mode == "fail":
         gates.validation_gate(spark, tables.customers, tables.orders, mode="fail")
     elif mode != "report":
         raise ValueError(f"unknown mode {mode!r}")
     root = out_dir.rstrip("/")
+    if csv:
+        paths = {name: f"{raw_dir.rstrip('/')}/{name}" for name in RAW_SCHEMAS}
+        write_parquet(count_failed_casts(spark, paths, RAW_SCHEMAS, multiline=multiline), f"{root}/failed_casts")
     silver = {}
     counts = []
     for raw_table, (silver_name, cleaner) in cleaning.CLEANERS.items():

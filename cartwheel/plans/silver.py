@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions import formatted_timestamp, lenient_timestamp
 from cartwheel.operators import cleaning
 from cartwheel.sources.csv import read_csv_exact, write_csv
 from cartwheel.sources.store import fresh_folder, write_parquet
@@ -126,3 +127,17 @@ def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def order_times_by_format(
+    spark: SparkSession, data_dir: str, formats: tuple[str, ...] = ("MM/dd/yyyy HH:mm",)
+) -> DataFrame:
+    """Every order's time, read as ISO text or else in the first of the declared formats that it matches."""
+    text = F.col("order_time")
+    placed = F.coalesce(lenient_timestamp(text), *(formatted_timestamp(text, form) for form in formats))
+    return ShopTables(spark, data_dir).orders.select("order_id", "order_time", placed.alias("placed_at"))
+
+
+def unread_order_times(times: DataFrame) -> int:
+    """How many texts of :func:`order_times_by_format` match no format."""
+    return times.where(F.col("order_time").isNotNull() & F.col("placed_at").isNull()).count()

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import incremental, sales, staging
+from cartwheel.operators import gates, incremental, sales, staging
 from cartwheel.sources.store import fresh_folder, save_table
 from cartwheel.sources.tables import ShopTables
 
@@ -143,7 +143,18 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str) -> D
     history between builds.  Returns ``(model, kind, row_count)``.
     """
     t = ShopTables(spark, data_dir)
-    customers, orders, items, products = t.customers, t.orders, t.order_items, t.products
+    return build_models(spark, t.customers, t.orders, t.order_items, t.products, warehouse_dir)
+
+
+def build_models(
+    spark: SparkSession,
+    customers: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    warehouse_dir: str,
+) -> DataFrame:
+    """:func:`build_warehouse` over given tables."""
     views = {
         "stg_customers": staging.stg_customers(customers),
         "stg_orders": staging.stg_orders(orders),
@@ -181,6 +192,29 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str) -> D
     return spark.createDataFrame(rows, "model string, kind string, row_count bigint")
 
 
+def load_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
+    """Set aside the rows that the strict casts reject, then build every model from the rest.
+
+    The rejected rows are stored whole as ``quarantine_orders`` and
+    ``quarantine_customers``.  Returns ``(model, kind, row_count)``.
+    """
+    t = ShopTables(spark, data_dir)
+    root = warehouse_dir.rstrip("/")
+    rejected = {
+        "quarantine_orders": t.orders.where(~gates.order_casts()),
+        "quarantine_customers": t.customers.where(~gates.customer_casts()),
+    }
+    rows = [(name, "quarantine", save_table(df, name, f"{root}/{name}").count()) for name, df in rejected.items()]
+    customers, orders = gates.buildable_sources(t.customers, t.orders)
+    built = build_models(spark, customers, orders, t.order_items, t.products, root)
+    return built.unionByName(spark.createDataFrame(rows, built.schema))
+
+
+def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse into a fresh folder, with unreadable rows set aside."""
+    return load_warehouse(spark, data_dir, fresh_folder(spark, "warehouse"))
+
+
 def warehouse_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse into a fresh folder (raises on the raw tables as delivered)."""
     return build_warehouse(spark, data_dir, fresh_folder(spark, "warehouse"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cartwheel.sources.csv import read_csv_by_header
+
 CUSTOMERS = "shop_customers"
 ORDERS = "shop_orders"
 ORDER_ITEMS = "order_items"
@@ -139,3 +141,20 @@ class ShopTables:
     @property
     def support_tickets(self) -> DataFrame:
         return self.read(SUPPORT_TICKETS)
+
+
+class CsvShopTables(ShopTables):
+    """The same tables read from headered CSV, each a file or folder ``<data_dir>/<name>``.
+
+    Columns are found by name and columns beyond the raw schema are left out.
+    Without ``multiline``, large files are split among tasks but no field may
+    hold a line break.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, multiline: bool = True):
+        super().__init__(spark, data_dir)
+        self.multiline = multiline
+
+    def read(self, name: str) -> DataFrame:
+        schema, path = RAW_SCHEMAS[name], f"{self.data_dir.rstrip('/')}/{name}"
+        return read_csv_by_header(self.spark, path, schema, multiline=self.multiline).select(*schema.fieldNames())
