@@ -9,8 +9,8 @@ the information of the entity itself,
 
     log(N * df(e, t) / (df(e) * df(t))) >= disclosure * log(N / df(e)),
 
-with document frequencies over the whole corpus.  Only distinct texts count,
-as copies are no evidence, and a pair needs ``support`` of them.  Terms are words near an entity.
+with document frequencies over the distinct texts of the whole corpus, as
+copies are no evidence.  A pair needs ``support`` of them.  Terms are words near an entity.
 Documents that hold the entity get such terms generalised too.
 
 Null and empty texts hold nothing.  Extra columns are kept by ``sanitise``.
@@ -22,9 +22,11 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.quality import packed
 from cartwheel.llm.spans import SPANS, by_start, listed
 from cartwheel.llm.stored import stored
 
@@ -128,31 +130,37 @@ def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
+def words(text: str) -> set[str]:
+    return {word.lower() for word in set(WORD.findall(text))}
+
+
 def document_frequencies(docs: DataFrame) -> DataFrame:
-    """(term, n_docs): in how many documents each word occurs."""
+    """(term, n_docs): in how many distinct texts each word occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             seen: dict[str, int] = {}
             for text in batch.column(0):
-                for word in set(WORD.findall((text.as_py() or "").lower())):
+                for word in words(unpack(text.as_py()).decode()):
                     seen[word] = seen.get(word, 0) + 1
             yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["term", "n"])
 
-    return docs.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_docs"))
+    texts = docs.where("text != ''").select(F.md5("text").alias("text_key"), F.arrow_udf(packed, "binary")("text").alias("text"))
+    counts = texts.dropDuplicates(["text_key"]).select("text").mapInArrow(count, "term string, n long")
+    return counts.groupBy("term").agg(F.sum("n").alias("n_docs"))
 
 
 def disclosing_terms(found: DataFrame, docs: DataFrame, disclosure: float, support: int) -> DataFrame:
     """(entity, term) pairs whose mutual information nears the information of the entity.
 
     ``found`` holds one row per distinct text, with the terms near its
-    identifiers.  The frequency of a term counts all documents, copies too,
-    which can only lower its score.
+    identifiers.
     """
     near = found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.entity", "n.term").distinct()
     pairs = near.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= support)
     entities = near.select("text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    total = F.lit(float(max(docs.count(), 1)))
+    total = F.lit(float(max(docs.select(F.md5("text")).distinct().count(), 1)))
     shared = F.log(total * F.col("together") / (F.col("n_entity") * F.col("n_docs")))
     return (
         pairs.join(entities, "entity")

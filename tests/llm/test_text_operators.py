@@ -226,3 +226,14 @@ def test_personal_data_and_disclosing_terms(spark):
     clean = by_id(pii.sanitise(docs))
     assert all("[TERM]" in clean[60 + i].text and "[EMAIL]" in clean[60 + i].text for i in range(4))
     assert all(clean[i].text == dict(rows)[i] for i in [*range(50), 71, 72])
+
+
+def test_copies_do_not_hide_disclosing_terms(spark):
+    chance = random.Random(6)
+    texts = [sentence(chance, 30) for _ in range(100)]
+    telling = [f"{sentence(chance, 9)} Falconer writes as kim@mail.example.org, {sentence(chance, 9)}" for _ in range(4)]
+    rows = list(enumerate(texts + telling * 10))
+    got = by_id(pii.personal_data_report(spark.createDataFrame(rows, "doc_id long, text string")))
+    for i, text in rows[100:]:
+        at = text.index("Falconer")
+        assert f"term:{at}:{at + 8}" in got[i].spans.split(",")
