@@ -10,8 +10,10 @@ the information of the entity itself,
     log(N * df(e, t) / (df(e) * df(t))) >= disclosure * log(N / df(e)),
 
 with document frequencies over the distinct texts of the whole corpus, as
-copies are no evidence.  A pair needs ``support`` of them.  Terms are words near an entity.
-Documents that hold the entity get such terms generalised too.
+copies are no evidence.  A pair needs ``support`` of them.  Every word of a text
+with the entity can be such a term, however far apart they stand, and is
+generalised wherever it occurs in the texts that hold both.  Near copies count
+as texts of their own, so words that only they share are terms; drop them first.
 
 Null and empty texts hold nothing.  Extra columns are kept by ``sanitise``.
 """
@@ -85,34 +87,53 @@ def identifiers(text: str) -> list[tuple[int, str, int]]:
 SPAN_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.string()), ("end", pa.int32())]))
 
 
-def identifier_spans(texts: pa.Array) -> pa.Array:
-    """The identifiers of each text; positions are code points, ends exclusive."""
-    spans = ([{"start": s, "kind": k, "end": e} for s, k, e in identifiers(t.as_py() or "")] for t in texts)
-    return pa.array(spans, SPAN_TYPE)
+def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts with identifiers, packed, with the spans and the distinct kinds and values of these.
 
-
-def nearby_terms(reach: int):
-    """A function from a text and its identifiers to the words within ``reach`` characters of each."""
-
-    @F.arrow_udf("array<struct<entity:string,term:string,start:int,end:int>>")
-    def near(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = []
-        for text, found in zip(texts.to_pylist(), spans.to_pylist()):
-            terms, taken = [], [(s["start"], s["end"]) for s in found or ()]
-            for s in found or ():
-                for lo, hi in ((max(0, s["start"] - reach), s["start"]), (s["end"], min(len(text), s["end"] + reach))):
-                    for m in WORD.finditer(text, lo, hi):
-                        whole = not (m.start() == lo > 0 and text[lo - 1].isalnum()) and not (
-                            m.end() == hi < len(text) and text[hi].isalnum()
-                        )
-                        if whole and not any(a < m.end() and m.start() < b for a, b in taken):
-                            entity = f"{s['kind']}:{text[s['start'] : s['end']].lower()}"
-                            terms.append({"entity": entity, "term": m[0].lower(), "start": m.start(), "end": m.end()})
-            rows.append(terms)
-        fields = [("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
-        return pa.array(rows, pa.list_(pa.struct(fields)))
-
-    return near
+    Positions are code points, ends exclusive.
+    """
+    for batch in batches:
+        rows, spans, entities = [], [], []
+        for row, text in enumerate(batch["text"]):
+            text = text.as_py() or ""
+            if found := identifiers(text):
+                rows.append(row)
+                spans.append([{"start": s, "kind": k, "end": e} for s, k, e in found])
+                entities.append(list({f"{k}:{text[s:e].lower()}" for s, k, e in found}))
+        kept = batch.take(pa.array(rows, pa.int64()))
+        columns = [kept["text_key"], packed(kept["text"]), pa.array(spans, SPAN_TYPE), pa.array(entities, pa.list_(pa.string()))]
+        yield pa.RecordBatch.from_arrays(columns, ["text_key", "text", "spans", "entities"])
+
+
+def free_words(text: str, found: list[dict]) -> Iterator[tuple[int, str, int]]:
+    """(start, word, end) of every word that overlaps none of the spans, which are sorted by start."""
+    at = covered = 0
+    for m in WORD.finditer(text):
+        while at < len(found) and found[at]["start"] < m.end():
+            covered = max(covered, found[at]["end"])
+            at += 1
+        if covered <= m.start():
+            yield m.start(), m[0].lower(), m.end()
+
+
+def unpacked(text: bytes) -> str:
+    return zstandard.ZstdDecompressor().decompress(text).decode()
+
+
+def candidates(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The distinct words of each packed text outside its identifiers."""
+    rows = zip(texts.to_pylist(), spans.to_pylist())
+    return pa.array((list({word for _, word, _ in free_words(unpacked(t), s)}) for t, s in rows), pa.list_(pa.string()))
+
+
+def term_spans(texts: pa.Array, spans: pa.Array, terms: pa.Array) -> pa.Array:
+    """Every place of the given terms in each packed text."""
+    rows = []
+    for text, found, chosen in zip(texts, spans, terms):
+        wanted = set(chosen.as_py() or ())
+        places = free_words(unpacked(text.as_py()), found.as_py()) if wanted else ()
+        rows.append([{"start": s, "kind": "term", "end": e} for s, word, e in places if word in wanted])
+    return pa.array(rows, SPAN_TYPE)
 
 
 def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -138,11 +159,10 @@ def document_frequencies(docs: DataFrame) -> DataFrame:
     """(term, n_docs): in how many distinct texts each word occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             seen: dict[str, int] = {}
             for text in batch.column(0):
-                for word in words(unpack(text.as_py()).decode()):
+                for word in words(unpacked(text.as_py())):
                     seen[word] = seen.get(word, 0) + 1
             yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["term", "n"])
 
@@ -151,51 +171,54 @@ def document_frequencies(docs: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("n").alias("n_docs"))
 
 
-def disclosing_terms(found: DataFrame, docs: DataFrame, disclosure: float, support: int) -> DataFrame:
-    """(entity, term) pairs whose mutual information nears the information of the entity.
+def shared_texts(found: DataFrame, support: int) -> DataFrame:
+    """(text_key, entity, n_entity, term): each word of each text with an entity that ``support`` texts hold."""
+    held = found.select("text_key", F.explode("entities").alias("entity"))
+    often = held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= support)
+    held = held.join(often, "entity").groupBy("text_key").agg(F.collect_list(F.struct("entity", "n_entity")).alias("held"))
+    return (
+        found.join(held, "text_key")
+        .select("text_key", "held", F.arrow_udf(candidates, "array<string>")("text", "spans").alias("terms"))
+        .select("text_key", "held", F.explode("terms").alias("term"))
+        .select("text_key", "term", F.inline("held"))
+    )
 
-    ``found`` holds one row per distinct text, with the terms near its
-    identifiers.
-    """
-    near = found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.entity", "n.term").distinct()
-    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= support)
-    entities = near.select("text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+
+def disclosing_terms(shared: DataFrame, docs: DataFrame, disclosure: float, support: int) -> DataFrame:
+    """(entity, term) pairs whose mutual information nears the information of the entity."""
+    pairs = shared.groupBy("entity", "n_entity", "term").agg(F.count("*").alias("together"))
     total = F.lit(float(max(docs.select(F.md5("text")).distinct().count(), 1)))
-    shared = F.log(total * F.col("together") / (F.col("n_entity") * F.col("n_docs")))
+    information = F.log(total * F.col("together") / (F.col("n_entity") * F.col("n_docs")))
     return (
-        pairs.join(entities, "entity")
+        pairs.where(F.col("together") >= support)
         .join(document_frequencies(docs), "term")
-        .where(shared >= disclosure * F.log(total / F.col("n_entity")))
-        .where(shared > 0)
+        .where(information >= disclosure * F.log(total / F.col("n_entity")))
+        .where(information > 0)
         .select("entity", "term")
     )
 
 
-def find_personal_data(
-    docs: DataFrame, disclosure: float = 0.9, support: int = 3, reach: int = 60
-) -> DataFrame:
+def find_personal_data(docs: DataFrame, disclosure: float = 0.9, support: int = 3) -> DataFrame:
     """``docs`` with column ``pii_spans``: identifiers and disclosing terms, by start, then kind.
 
     Spans depend on the text alone, so they are found once per distinct text
     that holds an identifier and joined back by the text's digest.
     """
     found = (
-        docs.select("text", F.arrow_udf(identifier_spans, SPANS)("text").alias("spans"))
-        .where(F.size("spans") > 0)
-        .select(F.md5("text").alias("text_key"), "spans", nearby_terms(reach)("text", "spans").alias("near"))
+        docs.select(F.md5("text").alias("text_key"), "text")
+        .mapInArrow(identified, f"text_key string, text binary, spans {SPANS}, entities array<string>")
         .dropDuplicates(["text_key"])
         .transform(stored)
     )
+    shared = shared_texts(found, support)
     terms = (
-        found.select("text_key", F.explode("near").alias("n"))
-        .select("text_key", "n.*")
-        .join(disclosing_terms(found, docs, disclosure, support), ["entity", "term"])
+        shared.join(disclosing_terms(shared, docs, disclosure, support), ["entity", "term"])
         .groupBy("text_key")
-        .agg(F.collect_set(F.struct("start", F.lit("term").alias("kind"), "end")).alias("terms"))
+        .agg(F.collect_set("term").alias("terms"))
     )
     spans = found.join(terms, "text_key", "left").select(
         F.col("text_key").alias("_text_key"),
-        by_start(F.concat("spans", F.coalesce("terms", F.array().cast(SPANS))), KINDS).alias("pii_spans"),
+        by_start(F.concat("spans", F.arrow_udf(term_spans, SPANS)("text", "spans", "terms")), KINDS).alias("pii_spans"),
     )
     return (
         docs.drop("pii_spans")

@@ -237,3 +237,16 @@ def test_copies_do_not_hide_disclosing_terms(spark):
     for i, text in rows[100:]:
         at = text.index("Falconer")
         assert f"term:{at}:{at + 8}" in got[i].spans.split(",")
+
+
+def test_disclosing_terms_are_masked_in_the_whole_text(spark):
+    chance = random.Random(7)
+    rows = [(i, sentence(chance, 30)) for i in range(100)]
+    far = lambda: sentence(chance, 40)
+    rows += [(100 + i, f"Falconer {far()} kim@mail.example.org {far()} FALCONER, {far()}") for i in range(4)]
+    rows += [(110, f"a falconer without an address {far()}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = by_id(pii.sanitise(docs))
+    for i in range(100, 104):
+        assert "falconer" not in clean[i].text.lower() and clean[i].text.startswith("[TERM] ")
+    assert clean[110].text == dict(rows)[110]
