@@ -161,6 +161,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.05, l
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    leaked = find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that hold a benchmark passage, with or without an id."""
+    marked = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    leaked = find_leaks(marked.select(F.col("_row").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_row"))
+    return marked.join(leaked.distinct(), "_row", "left_anti").select(*docs.columns)

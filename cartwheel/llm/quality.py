@@ -214,6 +214,11 @@ def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rejected documents; of rows that share an id, all go if one is rejected."""
-    rejected = judge(docs, labels).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rejected documents; of rows that share an id, all go if one is rejected.
+
+    Rows without an id are judged by their text alone.
+    """
+    known = F.coalesce("doc_id", F.xxhash64(F.lit("no id"), "text"))
+    judged = judge(docs.withColumn("doc_id", known), labels)
+    rejected = judged.where(~F.col("kept")).select(F.col("doc_id").alias("_known")).distinct()
+    return docs.withColumn("_known", known).join(rejected, "_known", "left_anti").select(*docs.columns)

@@ -195,6 +195,22 @@ def test_quality_separates_held_out_text(spark):
     assert quality.drop_rejected(df.limit(0), labels).count() == 0
 
 
+def test_documents_without_an_id_are_dropped_too(spark):
+    chance = random.Random(9)
+    item = sentence(chance, 30)
+    clean = [(i or None, sentence(chance, 60), "en") for i in range(200)]
+    noise = "".join(chance.choice("#$%&!QXZ ") for _ in range(300))
+    schema = "doc_id long, text string, lang string"
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    held = spark.createDataFrame([*clean, (None, f"before {item} after", "en"), (None, None, "en")], schema)
+    left = [r.text for r in decontaminate.drop_contaminated(held, bench).collect()]
+    assert len(left) == 201 and not any(item in (text or "") for text in left)
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(1, 150)], "doc_id long, quality int, toxic int")
+    mixed = spark.createDataFrame([*clean, (None, noise, "en"), (None, None, "en")], schema)
+    left = [r.text for r in quality.drop_rejected(mixed, labels).collect()]
+    assert noise not in left and None in left
+
+
 def test_secrets_and_markov_models(spark):
     chance = random.Random(2)
     symbols = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
