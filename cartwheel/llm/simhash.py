@@ -184,6 +184,15 @@ def fingerprint_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) ->
 
 
 def drop_near_copies(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
-    """``docs`` with the document of smallest id of each group; rows without an id stay."""
+    """``docs`` with the document of smallest id of each group, once if it was delivered repeatedly.
+
+    Rows without an id stay.  Of rows with the same id and text, any one is kept.
+    """
     later = near_copies(docs, shingle, max_bits).where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    first = docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    again = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").transform(stored)
+    if again.isEmpty():
+        return first
+    repeated = first.join(again, "doc_id", "left_semi").withColumn("_text_key", F.md5("text"))
+    once = repeated.dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
+    return first.join(again, "doc_id", "left_anti").select(*docs.columns).unionByName(once)

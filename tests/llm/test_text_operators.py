@@ -125,6 +125,13 @@ def test_simhash_groups_match_all_pairs(docs, texts, block):
     assert [got[i].component_id for i in texts] == expected
 
 
+def test_a_repeated_first_document_is_kept_once(spark):
+    text = "seven quiet hours under the green mountain"
+    rows = [(1, text), (1, text), (2, text), (None, text), (None, text), (3, "another letter by the river")]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 4, 4).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, text), (0, text), (1, text), (3, rows[-1][1])])
+
+
 @pytest.mark.parametrize("batch", ["5", "10000"])
 def test_repeated_passages_match_brute_force(spark, docs, texts, batch):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
