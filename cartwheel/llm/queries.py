@@ -8,9 +8,11 @@ from cartwheel.llm import (
     byte_bpe,
     decontaminate,
     embedding_dedup,
+    filter_audit,
     passages,
     pii,
     quality,
+    rule_cascade,
     secret_scan,
     simhash,
     token_counts,
@@ -66,3 +68,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mail and IP addresses, card and phone numbers, and terms that give their owners away."""
     return pii.personal_data_report(table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per source, in every order they could run in."""
+    return filter_audit.audit_text_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts behind the verdict."""
+    return rule_cascade.judge_texts(table(spark, data_dir, "documents"))
