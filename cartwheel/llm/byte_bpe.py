@@ -142,12 +142,24 @@ def ids_digest(ids: Column) -> Column:
     return F.sha2(F.array_join(ids.cast("array<string>"), " ").cast("binary"), 256)
 
 
+def round_trip(rank_file: str):
+    """A function from a column of texts to their token ids and the bytes decoded from these ids."""
+    encode, decode = encoder(rank_file).func, decoder(rank_file).func
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+    return both
+
+
 def round_trip_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     """Per document: token count, digest of the ids, digest of the bytes decoded from them."""
-    encoded = encode_documents(docs.select("doc_id", "text"), rank_file).select("doc_id", "token_ids")
-    return encoded.select(
+    both = docs.select("doc_id", round_trip(rank_file)(F.col("text")).alias("both")).select("doc_id", "both.*")
+    return both.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_digest(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2(decoder(rank_file)(F.col("token_ids")), 256).alias("decoded_sha256"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        ids_digest(F.col("ids")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
