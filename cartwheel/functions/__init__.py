@@ -5,6 +5,7 @@ built-in functions, so it stays inside whole-stage code generation.
 """
 
 from cartwheel.functions.money import cents, cents_to_usd, percent_of, round_cents
+from cartwheel.functions.rows import row_digest
 from cartwheel.functions.text import strip_whitespace, trim_spaces
 from cartwheel.functions.times import (
     ISO_TIMESTAMP_PATTERN,
@@ -25,6 +26,7 @@ __all__ = [
     "month_start",
     "percent_of",
     "round_cents",
+    "row_digest",
     "strict_date",
     "strict_timestamp",
     "strip_whitespace",

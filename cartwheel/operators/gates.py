@@ -279,16 +279,3 @@ def quality_suite(
     good_customers, good_orders = buildable_sources(customers, orders)
     return run_declared_tests(warehouse_models(good_customers, good_orders, order_items, products))
 
-
-__all__ = [
-    "GATE_CHECKS",
-    "ISO_TIMESTAMP_PATTERN",
-    "ValidationError",
-    "buildable_sources",
-    "failing_test_keys",
-    "gate_counts",
-    "quality_suite",
-    "run_declared_tests",
-    "validation_gate",
-    "warehouse_models",
-]

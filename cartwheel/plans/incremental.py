@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import month_start, zoneless
-from cartwheel.operators import cleaning, incremental
-from cartwheel.sources.store import fresh_folder, write_parquet
+from cartwheel.operators import cleaning, history, incremental
+from cartwheel.sources.store import VersionedTable, fixed_folder, fresh_folder, read_table
 from cartwheel.sources.tables import ShopTables
 
 # First run of the incremental mart covers rows loaded before this instant;
@@ -23,6 +23,12 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.apply_order_loads(spark, ShopTables(spark, data_dir).orders, root)
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's record with the time span it was valid, after all nightly loads."""
+    root = fresh_folder(spark, "customer-history")
+    return history.apply_customer_loads(spark, ShopTables(spark, data_dir).customers, root)
+
+
 def _two_runs(spark: SparkSession, data_dir: str, literal: bool) -> DataFrame:
     orders = ShopTables(spark, data_dir).orders
     root = fresh_folder(spark, "rolling-average")
@@ -51,8 +57,13 @@ DEFAULT_SINCE = dt.datetime(2025, 1, 1)
 
 
 def store_orders_by_month(clean_orders: DataFrame, path: str) -> None:
-    """Replace ``path`` with cleaned orders partitioned by ``order_month`` folders."""
-    write_parquet(clean_orders.withColumn("order_month", month_start(F.col("order_time"))), path, ["order_month"])
+    """Replace the table at ``path`` with cleaned orders in one folder per ``order_month``.
+
+    The rows of a month are brought together first, so that it gets few files; a
+    month that is too large for one task is split.
+    """
+    dated = clean_orders.withColumn("order_month", month_start(F.col("order_time"))).hint("rebalance", "order_month")
+    VersionedTable(clean_orders.sparkSession, path).switch(lambda new: dated.write.partitionBy("order_month").parquet(new))
 
 
 def read_orders_since(spark: SparkSession, path: str, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
@@ -62,7 +73,7 @@ def read_orders_since(spark: SparkSession, path: str, since: dt.datetime = DEFAU
     any file is opened; the filter on ``order_time`` keeps the exact bound.
     """
     first_month = dt.date(since.year, since.month, 1)
-    return spark.read.parquet(path).where(
+    return read_table(spark, path).where(
         (F.col("order_month") >= F.lit(first_month))
         & (F.col("order_time") >= zoneless(since))
     )
@@ -70,6 +81,6 @@ def read_orders_since(spark: SparkSession, path: str, since: dt.datetime = DEFAU
 
 def partitioned_orders(spark: SparkSession, data_dir: str, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
     """Cleaned orders stored by month, read back from the months on or after ``since``."""
-    path = fresh_folder(spark, "orders-by-month")
+    path = fixed_folder(spark, "orders-by-month", data_dir)
     store_orders_by_month(cleaning.clean_orders(ShopTables(spark, data_dir).orders), path)
     return read_orders_since(spark, path, since)

@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import cleaning, clickstream, gates, sales
+from cartwheel.operators import baskets, cleaning, clickstream, gates, sales
 from cartwheel.sources.csv import count_failed_casts
-from cartwheel.sources.store import fresh_folder, write_parquet
+from cartwheel.sources.store import fixed_folder, replace_table
 from cartwheel.sources.tables import RAW_SCHEMAS, CsvShopTables, ShopTables
 
 
@@ -33,26 +33,24 @@ def _clean(spark: SparkSession, data_dir: str):
     return Cleaned()
 
 
-def _stored(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    path = fresh_folder(spark, name)
-    write_parquet(df, path)
-    return spark.read.parquet(path)
+def _stored(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    return replace_table(df, fixed_folder(df.sparkSession, name, data_dir))
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per calendar day of cleaned orders, stored as the ``daily_sales_kpi`` report."""
-    return _stored(sales.daily_sales(_clean(spark, data_dir).orders), spark, "daily_sales_kpi")
+    return _stored(sales.daily_sales(_clean(spark, data_dir).orders), data_dir, "daily_sales_kpi")
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical revenue per customer, stored as the ``customer_lifetime_value`` report."""
-    return _stored(sales.customer_lifetime_value(_clean(spark, data_dir).orders), spark, "customer_lifetime_value")
+    return _stored(sales.customer_lifetime_value(_clean(spark, data_dir).orders), data_dir, "customer_lifetime_value")
 
 
 def category_wise_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order totals per category counted once per line, stored as a report."""
     c = _clean(spark, data_dir)
-    return _stored(sales.category_wise_revenue(c.orders, c.order_items, c.products), spark, "category_wise_revenue")
+    return _stored(sales.category_wise_revenue(c.orders, c.order_items, c.products), data_dir, "category_wise_revenue")
 
 
 def repeat_customer_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +91,7 @@ def bounce_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_visited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most viewed products, stored as the ``most_visited`` report."""
-    return _stored(clickstream.most_visited(_clean(spark, data_dir).events), spark, "most_visited").orderBy(
+    return _stored(clickstream.most_visited(_clean(spark, data_dir).events), data_dir, "most_visited").orderBy(
         F.col("views").desc(), F.col("product_id").asc_nulls_last()
     )
 
@@ -126,6 +124,11 @@ def category_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.category_product_mix(t.products, t.order_items)
 
 
+def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought together in the same order, and how much more often than by chance."""
+    return baskets.product_pairs(ShopTables(spark, data_dir).order_items)
+
+
 def stock_cover(
     spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2025, 7, 1), days: int = 28
 ) -> DataFrame:
@@ -152,7 +155,7 @@ def kpi_row(clean_orders: DataFrame, clean_events: DataFrame) -> DataFrame:
 def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three headline KPIs stored as a one-row table."""
     c = _clean(spark, data_dir)
-    return _stored(kpi_row(c.orders, c.events), spark, "kpis")
+    return _stored(kpi_row(c.orders, c.events), data_dir, "kpis")
 
 
 # Reports of the nightly job: output name -> builder over the stored silver tables.
@@ -174,9 +177,9 @@ def run_daily_report(
     """The nightly batch: gate, silver tables, reports.  Returns ``(output, row_count)``.
 
     In ``fail`` mode the gate runs first and raises on the first failing check
-    before anything is written.  Every output is replaced whole through
-    Spark's job commit, so a rerun after a stop part-way rewrites each output
-    completely and leaves exactly the same files as an uninterrupted run.
+    before anything is written.  Each output is a table that switches to its new
+    version once that is complete, so a run stopped part-way leaves whole tables,
+    and a rerun gives the same as an uninterrupted run.
 
     With ``csv``, ``raw_dir`` holds headered CSV; ``failed_casts`` beside the
     outputs then counts, per column, the values that didn't fit its type.
@@ -189,32 +192,28 @@ def run_daily_report(
     root = out_dir.rstrip("/")
     if csv:
         paths = {name: f"{raw_dir.rstrip('/')}/{name}" for name in RAW_SCHEMAS}
-        write_parquet(count_failed_casts(spark, paths, RAW_SCHEMAS, multiline=multiline), f"{root}/failed_casts")
+        replace_table(count_failed_casts(spark, paths, RAW_SCHEMAS, multiline=multiline), f"{root}/failed_casts")
     silver = {}
     counts = []
     for raw_table, (silver_name, cleaner) in cleaning.CLEANERS.items():
-        path = f"{root}/{silver_name}"
-        write_parquet(cleaner(tables.read(raw_table)), path)
-        silver[silver_name] = spark.read.parquet(path)
+        silver[silver_name] = replace_table(cleaner(tables.read(raw_table)), f"{root}/{silver_name}")
         counts.append((silver_name, silver[silver_name].count()))
     for name, build in REPORTS.items():
-        path = f"{root}/{name}"
-        write_parquet(build(silver), path)
-        counts.append((name, spark.read.parquet(path).count()))
+        counts.append((name, replace_table(build(silver), f"{root}/{name}").count()))
     return spark.createDataFrame(counts, "output string, row_count bigint")
 
 
 def daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly batch in ``fail`` mode into a fresh folder (the raw tables fail the gate)."""
-    return run_daily_report(spark, data_dir, fresh_folder(spark, "daily-report"), mode="fail")
+    """The nightly batch in ``fail`` mode (the raw tables fail the gate)."""
+    return run_daily_report(spark, data_dir, fixed_folder(spark, "daily-report", data_dir), mode="fail")
 
 
 def daily_report_job_report_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly batch in ``report`` mode: always writes all twelve outputs."""
-    return run_daily_report(spark, data_dir, fresh_folder(spark, "daily-report"), mode="report")
+    return run_daily_report(spark, data_dir, fixed_folder(spark, "daily-report", data_dir), mode="report")
 
 
 def device_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's share of clickstream events, stored as the ``device_traffic`` report."""
     c = _clean(spark, data_dir)
-    return _stored(clickstream.device_traffic(c.events, c.sessions), spark, "device_traffic")
+    return _stored(clickstream.device_traffic(c.events, c.sessions), data_dir, "device_traffic")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions import formatted_timestamp, lenient_timestamp
 from cartwheel.operators import cleaning
 from cartwheel.sources.csv import read_csv_exact, write_csv
-from cartwheel.sources.store import fresh_folder, write_parquet
+from cartwheel.sources.store import VersionedTable, fixed_folder, fresh_folder, replace_table
 from cartwheel.sources.tables import ShopTables
 
 # Raw table -> short name used by exports.
@@ -35,14 +35,12 @@ def cleaned(spark: SparkSession, data_dir: str, raw_table: str) -> DataFrame:
 def store_cleaned(spark: SparkSession, data_dir: str, raw_table: str, out_dir: str) -> DataFrame:
     """Clean one raw table, replace ``<out_dir>/<silver name>`` with it and read it back."""
     silver_name, _ = cleaning.CLEANERS[raw_table]
-    path = f"{out_dir.rstrip('/')}/{silver_name}"
-    write_parquet(cleaned(spark, data_dir, raw_table), path)
-    return spark.read.parquet(path)
+    return replace_table(cleaned(spark, data_dir, raw_table), f"{out_dir.rstrip('/')}/{silver_name}")
 
 
 def _clean_query(raw_table: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return store_cleaned(spark, data_dir, raw_table, fresh_folder(spark, "silver"))
+        return store_cleaned(spark, data_dir, raw_table, fixed_folder(spark, "silver", data_dir))
 
     return run
 
@@ -80,14 +78,14 @@ def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_clean_csv_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the six cleaned tables as headered CSV folders under ``out_dir``.
 
-    Each folder is replaced whole.  Returns ``(table_name, row_count)`` counted
+    Each export replaces the one before it whole; :meth:`VersionedTable.location`
+    names its folder.  Returns ``(table_name, row_count)`` counted
     from the folders as read back, so the count is of what was stored.
     """
     counts = []
     for raw_table, short in EXPORT_NAMES.items():
         df = cleaned(spark, data_dir, raw_table)
-        path = f"{out_dir.rstrip('/')}/{short}"
-        write_csv(df, path)
+        path = VersionedTable(spark, f"{out_dir.rstrip('/')}/{short}").switch(lambda new, df=df: write_csv(df, new))
         counts.append(read_csv_exact(spark, path, df.schema).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(short).alias("table_name"), "row_count"
         ))
@@ -98,8 +96,8 @@ def export_clean_csv_to(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
 
 
 def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the six cleaned tables as CSV into a fresh folder; one row count per table."""
-    return export_clean_csv_to(spark, data_dir, fresh_folder(spark, "csv-export"))
+    """Export the six cleaned tables as CSV, replacing the last export; one row count per table."""
+    return export_clean_csv_to(spark, data_dir, fixed_folder(spark, "csv-export", data_dir))
 
 
 def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +113,7 @@ def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
         csv_path = f"{root}/csv/{short}"
         parquet_path = f"{root}/parquet/{short}"
         write_csv(df, csv_path)
-        write_parquet(df, parquet_path)
+        df.write.parquet(parquet_path)
         for fmt, path, glob in [("csv", csv_path, "*.csv"), ("parquet", parquet_path, "*.parquet")]:
             files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("length")
             frames.append(

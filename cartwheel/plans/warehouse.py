@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import gates, incremental, sales, staging
-from cartwheel.sources.store import fresh_folder, save_table
+from cartwheel.sources.store import fixed_folder, save_table
 from cartwheel.sources.tables import ShopTables
 
 # ---------------------------------------------------------------------------
@@ -59,13 +59,13 @@ def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_total_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue with a running total, stored as ``mart_running_total_sales_month``."""
     df = sales.running_total_sales(ShopTables(spark, data_dir).orders)
-    return save_table(df, "mart_running_total_sales_month", fresh_folder(spark, "mart_running_total_sales_month"))
+    return save_table(df, "mart_running_total_sales_month", fixed_folder(spark, "mart_running_total_sales_month", data_dir))
 
 
 def monthly_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, previous month, growth and running total, stored as one table."""
     df = sales.monthly_sales_report(ShopTables(spark, data_dir).orders)
-    return save_table(df, "monthly_sales_report", fresh_folder(spark, "monthly_sales_report"))
+    return save_table(df, "monthly_sales_report", fixed_folder(spark, "monthly_sales_report", data_dir))
 
 
 def rolling_7day_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def rolling_7day_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global revenue rank of every customer, stored as ``mart_rank_customers``."""
     df = sales.customer_rank(ShopTables(spark, data_dir).orders)
-    return save_table(df, "mart_rank_customers", fresh_folder(spark, "mart_rank_customers"))
+    return save_table(df, "mart_rank_customers", fixed_folder(spark, "mart_rank_customers", data_dir))
 
 
 def consecutive_month_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def top_product_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best-selling product names per category, stored as ``mart_highest_selling_product``."""
     t = ShopTables(spark, data_dir)
     df = sales.top_product_per_category(t.products, t.order_items)
-    return save_table(df, "mart_highest_selling_product", fresh_folder(spark, "mart_highest_selling_product"))
+    return save_table(df, "mart_highest_selling_product", fixed_folder(spark, "mart_highest_selling_product", data_dir))
 
 
 def products_never_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,13 +211,11 @@ def load_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Da
 
 
 def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the warehouse into a fresh folder, with unreadable rows set aside."""
-    return load_warehouse(spark, data_dir, fresh_folder(spark, "warehouse"))
+    """Load the warehouse, with unreadable rows set aside."""
+    return load_warehouse(spark, data_dir, fixed_folder(spark, "warehouse", data_dir))
 
 
 def warehouse_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse into a fresh folder (raises on the raw tables as delivered)."""
-    return build_warehouse(spark, data_dir, fresh_folder(spark, "warehouse"))
+    """Build the warehouse (raises on the raw tables as delivered)."""
+    return build_warehouse(spark, data_dir, fixed_folder(spark, "warehouse", data_dir))
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "dt", "F")]

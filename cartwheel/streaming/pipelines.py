@@ -5,9 +5,9 @@ run on them, each with its own checkpoint so a stopped job resumes where it
 left off without losing or repeating rows:
 
 * **Cleaning streams** apply the row-by-row cleaning rules and drop rows equal
-  to any row already written, however far apart they arrive (streaming
-  ``dropDuplicates`` keeps every distinct row in its state store; use the
-  RocksDB state store provider for large tables).  Output is appended to a
+  to any row already written, however far apart they arrive.  The state store
+  keeps 16 bytes for each distinct row (use the RocksDB state store provider for
+  large tables).  Output is appended to a
   silver Parquet folder by Spark's exactly-once file sink.
 * **Aggregating streams** read a silver folder as a stream, keep running
   totals per key in state (update mode) and upsert each micro-batch's changed
@@ -21,13 +21,13 @@ the same builders work with a processing-time trigger for a continuous job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.functions import cents, cents_to_usd
+from cartwheel.functions import cents, cents_to_usd, row_digest
 from cartwheel.operators import cleaning, clickstream, incremental
-from cartwheel.sources.store import VersionedTable
+from cartwheel.sources.store import VersionedTable, key_range
 
 
 def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -47,7 +47,8 @@ def clean_to_silver(
     checkpoint_dir: str,
 ) -> None:
     """Clean a raw stream row by row, drop repeats of earlier rows, append to ``silver_dir``."""
-    cleaned = prepare(stream).dropDuplicates()
+    cleaned = prepare(stream)
+    cleaned = cleaned.withColumn("_digest", row_digest(cleaned)).dropDuplicates(["_digest"]).drop("_digest")
     writer = (
         cleaned.writeStream.format("parquet")
         .option("path", silver_dir)
@@ -79,18 +80,18 @@ def _silver_stream(spark: SparkSession, silver_dir: str, schema: T.StructType, f
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(silver_dir)
 
 
-def upsert_running_totals(
-    totals: DataFrame, key: str, table_root: str, checkpoint_dir: str
-) -> None:
-    """Upsert the keys a running aggregation changed in each micro-batch into a versioned table."""
-    spark = totals.sparkSession
+def upsert_running_totals(totals: DataFrame, key: str, bucket: Column, table_root: str, checkpoint_dir: str) -> None:
+    """Upsert the keys a running aggregation changed in each micro-batch into a versioned table.
+
+    Only the buckets of the changed keys are rewritten.
+    """
+    table = VersionedTable(totals.sparkSession, table_root, bucket)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(spark, table_root)
         last = table.last_commit()
         if last is not None and last["marker"] is not None and int(last["marker"]) >= batch_id:
             return  # this micro-batch was committed before a restart
-        table.commit(incremental.upsert_by_key(table.current(), batch, key), str(batch_id))
+        table.upsert(batch, lambda stored, changed: incremental.upsert_by_key(stored, changed, key), str(batch_id))
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(apply)
     _run(writer)
@@ -112,7 +113,7 @@ def daily_sales_stream(spark, silver_orders_dir, table_root, checkpoint_dir, fil
         .groupBy(F.to_date("order_time").alias("date"))
         .agg(F.sum(cents(F.col("total_usd"))).alias("_cents"))
     )
-    upsert_running_totals(totals, "date", table_root, checkpoint_dir)
+    upsert_running_totals(totals, "date", F.year("date"), table_root, checkpoint_dir)
     stored = current_table(spark, table_root, "date date, _cents bigint")
     return stored.select("date", cents_to_usd(F.col("_cents")).alias("daily_sales"))
 
@@ -125,7 +126,7 @@ def product_views_stream(spark, silver_events_dir, table_root, checkpoint_dir, f
         .groupBy("product_id")
         .agg(F.count("event_id").alias("views"))
     )
-    upsert_running_totals(totals, "product_id", table_root, checkpoint_dir)
+    upsert_running_totals(totals, "product_id", key_range("product_id"), table_root, checkpoint_dir)
     return clickstream.top_viewed(current_table(spark, table_root, "product_id bigint, views bigint"), 10)
 
 
@@ -137,7 +138,7 @@ def session_kpis_stream(spark, silver_events_dir, table_root, checkpoint_dir, fi
         .groupBy("session_id")
         .agg(F.count("event_id").alias("event_count"))
     )
-    upsert_running_totals(totals, "session_id", table_root, checkpoint_dir)
+    upsert_running_totals(totals, "session_id", key_range("session_id"), table_root, checkpoint_dir)
     per_session = current_table(spark, table_root, "session_id bigint, event_count bigint")
     return per_session.agg(
         F.count(F.lit(1)).alias("total_sessions"),
@@ -153,14 +154,17 @@ def orders_upsert_stream(spark, landing_dir, table_root, checkpoint_dir, files_p
 
     stream = read_landing(spark, landing_dir, RAW_SCHEMAS["shop_orders"], files_per_batch)
 
+    table = VersionedTable(spark, table_root, key_range("order_id"))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(spark, table_root)
         last = table.last_commit()
         if last is not None and last["marker"] is not None and int(last["marker"]) >= batch_id:
             return
         updates = incremental.latest_per_key(batch, "order_id", "ingestion_timestamp")
-        table.commit(
-            incremental.upsert_not_older(table.current(), updates, "order_id", "ingestion_timestamp"), str(batch_id)
+        table.upsert(
+            updates,
+            lambda stored, new: incremental.upsert_not_older(stored, new, "order_id", "ingestion_timestamp"),
+            str(batch_id),
         )
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(apply)

@@ -8,6 +8,7 @@ import shop_fixture as shop
 from cartwheel.operators import gates, quality, staging
 from cartwheel.plans import reports, silver, warehouse
 from cartwheel.sources import csv
+from cartwheel.sources.store import read_table
 from cartwheel.sources.tables import schema_of
 
 TABLES = {
@@ -35,9 +36,9 @@ def test_nightly_report_writes_every_output_and_repeats(spark, tmp_path):
     raw, out = store(spark, tmp_path / "raw"), str(tmp_path / "out")
     first = {r.output: r.row_count for r in reports.run_daily_report(spark, raw, out).collect()}
     assert len(first) == 12 and first["kpis"] == 1 and first["cleaned_orders"] == 6 and first["daily_sales_kpi"] == 5
-    before = {name: rows(spark.read.parquet(f"{out}/{name}")) for name in first}
+    before = {name: rows(read_table(spark, f"{out}/{name}")) for name in first}
     again = {r.output: r.row_count for r in reports.run_daily_report(spark, raw, out).collect()}
-    assert again == first and before == {name: rows(spark.read.parquet(f"{out}/{name}")) for name in first}
+    assert again == first and before == {name: rows(read_table(spark, f"{out}/{name}")) for name in first}
 
 
 def test_nightly_report_writes_nothing_when_a_check_fails(spark, tmp_path):
@@ -58,8 +59,8 @@ def test_nightly_report_from_csv_equals_the_one_from_parquet(spark, tmp_path):
         got = reports.run_daily_report(spark, str(files), outs[1], csv=True, multiline=multiline).collect()
         assert got == expected
         for r in got:
-            assert rows(spark.read.parquet(f"{outs[1]}/{r.output}")) == rows(spark.read.parquet(f"{outs[0]}/{r.output}"))
-        assert spark.read.parquet(f"{outs[1]}/failed_casts").agg(F.sum("failed_casts")).first()[0] == 0
+            assert rows(read_table(spark, f"{outs[1]}/{r.output}")) == rows(read_table(spark, f"{outs[0]}/{r.output}"))
+        assert read_table(spark, f"{outs[1]}/failed_casts").agg(F.sum("failed_casts")).first()[0] == 0
 
 
 def test_values_that_do_not_fit_their_csv_column(spark, tmp_path):
