@@ -11,7 +11,8 @@ hash.  Equal strings have equal anchors, so no repeat is missed.
    has sends one row per batch to the comparison, not one per document.
 2. The suffixes at the remaining anchors, with the bytes before them, are
    range-partitioned by their leading bytes with splitters sampled by Spark,
-   and sorted locally.  Ids break ties, so a frequent suffix spans partitions.
+   and sorted locally.  The bytes before them, nearest first, and then ids break
+   ties: a frequent suffix spans partitions, but equal surroundings stay together.
 3. Each batch of sorted suffixes compares its strings of ``LENGTH`` bytes.
    Suffixes at its borders may go on in the next batch; their first strings
    are compared across borders afterwards.
@@ -122,7 +123,7 @@ def shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(suffix, before, doc_id, place): the bytes from each anchor on, and those before it."""
+    """(suffix, behind, doc_id, place): the bytes from each anchor on, and those before it, nearest first."""
     for batch in batches:
         rows: list[list] = [[], [], [], []]
         for i, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
@@ -130,18 +131,17 @@ def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             raw, places = text.as_py().encode(), sorted(set(places.as_py()))
             rows[0] += [raw[p : p + LENGTH] for p in places]
-            rows[1] += [raw[max(0, p - BEFORE) : p] for p in places]
+            rows[1] += [raw[max(0, p - BEFORE) : p][::-1] for p in places]
             rows[2] += [i.as_py()] * len(places)
             rows[3] += places
         types = [pa.binary(), pa.binary(), pa.int64(), pa.int32()]
-        table = pa.Table.from_arrays([pa.array(r, t) for r, t in zip(rows, types)], ["suffix", "before", "doc_id", "place"])
+        table = pa.Table.from_arrays([pa.array(r, t) for r, t in zip(rows, types)], ["suffix", "behind", "doc_id", "place"])
         yield from table.to_batches(max_chunksize=20_000)
 
 
-def padded(strings: pa.Array, width: int, right: bool) -> np.ndarray:
-    """The strings as rows of bytes, padded with zeros on one side."""
-    pad = bytes.rjust if right else bytes.ljust
-    return np.frombuffer(b"".join(pad(s, width, b"\0") for s in strings.to_pylist()), np.uint8).reshape(-1, width)
+def padded(strings: pa.Array, width: int) -> np.ndarray:
+    """The strings as rows of bytes, filled up with zeros."""
+    return np.frombuffer(b"".join(s.ljust(width, b"\0") for s in strings.to_pylist()), np.uint8).reshape(-1, width)
 
 
 def repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +154,7 @@ def repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         if not len(batch):
             continue
         ids, place = batch["doc_id"].to_numpy(), batch["place"].to_numpy().astype(np.int64)
-        before, after = padded(batch["before"], BEFORE, True), padded(batch["suffix"], LENGTH, False)
+        before, after = padded(batch["behind"], BEFORE)[:, ::-1], padded(batch["suffix"], LENGTH)
         size = np.array([len(s) for s in batch["suffix"].to_pylist()])
         # how many bytes each suffix shares with the first or last: what goes on beyond the border starts like them
         reach = np.maximum(*(np.cumprod(after == after[edge], axis=1).sum(axis=1) for edge in (0, -1)))
@@ -218,9 +218,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
     sorted_suffixes = (
         texts.join(shared, "doc_id", "left")
-        .mapInArrow(suffixes, "suffix binary, before binary, doc_id long, place int")
-        .repartitionByRange("suffix", "doc_id")
-        .sortWithinPartitions("suffix", "doc_id")
+        .mapInArrow(suffixes, "suffix binary, behind binary, doc_id long, place int")
+        .repartitionByRange("suffix", "behind", "doc_id")
+        .sortWithinPartitions("suffix", "behind", "doc_id")
     )
     found = sorted_suffixes.mapInArrow(repeated_strings, "doc_id long, start int, end int, open long").transform(stored)
     border = found.where("open is not null")
