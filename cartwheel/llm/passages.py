@@ -144,11 +144,26 @@ def padded(strings: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(s.ljust(width, b"\0") for s in strings.to_pylist()), np.uint8).reshape(-1, width)
 
 
+def spans_by_document(value: np.ndarray, owner: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """(value, document, spans) once for each value and document; strings that overlap or touch make one span."""
+    order = np.lexsort((start, owner, value))
+    value, owner, start = value[order], owner[order], start[order].astype(np.int32)
+    new_row, new_span = np.ones(len(start), bool), np.ones(len(start), bool)
+    new_row[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
+    new_span[1:] = new_row[1:] | (start[1:] > start[:-1] + LENGTH)
+    row, span = np.flatnonzero(new_row), np.flatnonzero(new_span)
+    ends = start[np.append(span[1:], len(start)) - 1] + np.int32(LENGTH) if len(span) else start
+    spans = pa.StructArray.from_arrays([pa.array(start[span]), pa.array(ends)], ["start", "end"])
+    offsets = np.searchsorted(span, np.append(row, len(start))).astype(np.int32)
+    return value[row], owner[row], pa.ListArray.from_arrays(pa.array(offsets), spans)
+
+
 def repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, start, end, open): strings that an earlier document has.
+    """(doc_id, spans, open): strings that an earlier document has.
 
     A string that is the first of its batch, at a border, has its hash in
-    ``open``: an earlier batch may hold an earlier document with it.
+    ``open``: an earlier batch may hold an earlier document with it.  All places
+    of such a string in a document share a row, however often the text repeats it.
     """
     for batch in batches:
         if not len(batch):
@@ -179,18 +194,10 @@ def repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         first = runs(value)
         least = np.repeat(np.minimum.reduceat(owner, first), np.diff(np.append(first, len(value)))) if len(first) else owner
         late, unsure = owner > least, border & (owner == least)
-        # neighbouring strings of a document make one span
-        near = np.lexsort((start[late], owner[late]))
-        o, s = owner[late][near], start[late][near]
-        cut = np.flatnonzero(np.append(True, (o[1:] != o[:-1]) | (s[1:] > s[:-1] + LENGTH))) if len(o) else np.empty(0, int)
-        last = np.append(cut[1:], len(o)) - 1 if len(o) else cut
-        columns = [
-            np.concatenate((o[cut], owner[unsure])),
-            np.concatenate((s[cut], start[unsure])).astype(np.int32),
-            np.concatenate((s[last] + LENGTH, start[unsure] + LENGTH)).astype(np.int32),
-        ]
-        opened = pa.array(np.concatenate((np.zeros(len(cut), np.int64), value[unsure].view(np.int64))), mask=np.arange(len(columns[0])) < len(cut))
-        yield pa.RecordBatch.from_arrays([*map(pa.array, columns), opened], ["doc_id", "start", "end", "open"])
+        for rows, opened in ((late, False), (unsure, True)):
+            found, doc_id, spans = spans_by_document(value[rows] if opened else np.zeros(rows.sum(), np.uint64), owner[rows], start[rows])
+            found = pa.array(found.view(np.int64), mask=np.full(len(found), not opened))
+            yield pa.RecordBatch.from_arrays([pa.array(doc_id), spans, found], ["doc_id", "spans", "open"])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -203,7 +210,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .where(F.col("end") >= LENGTH)
         .join(texts.groupBy(key).agg(F.min("doc_id").alias("first_id")), "text_key")
         .where("doc_id > first_id")
-        .select("doc_id", F.lit(0).alias("start"), "end")
+        .select("doc_id", F.array(F.struct(F.lit(0).alias("start"), "end")).alias("spans"))
         .transform(stored)
     )
     shared = (
@@ -222,13 +229,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .repartitionByRange("suffix", "behind", "doc_id")
         .sortWithinPartitions("suffix", "behind", "doc_id")
     )
-    found = sorted_suffixes.mapInArrow(repeated_strings, "doc_id long, start int, end int, open long").transform(stored)
+    found = sorted_suffixes.mapInArrow(
+        repeated_strings, "doc_id long, spans array<struct<start:int,end:int>>, open long"
+    ).transform(stored)
     border = found.where("open is not null")
     earliest = border.groupBy("open").agg(F.min("doc_id").alias("first_id"))
-    across = border.join(earliest, "open").where("doc_id > first_id")
-    spans = found.where("open is null").select("doc_id", "start", "end")
-    spans = spans.unionByName(across.select("doc_id", "start", "end")).unionByName(copies)
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    across = border.join(earliest, "open").where("doc_id > first_id").select("doc_id", "spans")
+    spans = found.where("open is null").select("doc_id", "spans").unionByName(across).unionByName(copies)
+    return spans.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
