@@ -7,8 +7,8 @@ are counted in overlapping bands of diagonals; a band that reaches the bound
 is verified by an alignment that stays within it.
 
 Texts are compared as UTF-8 bytes with A-Z lower-cased.  Items shorter than
-``least`` bytes, empty and null items are no evidence and match nothing.  Null
-texts count as empty.
+``least`` bytes turn up in text by chance: they are no evidence and match nothing,
+like empty and null items.  Null texts count as empty; repeated rows match alike.
 """
 
 from __future__ import annotations
@@ -126,14 +126,14 @@ class ItemIndex:
             yield t, int(self.ids[i]), *found
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.05, least: int = 30) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.05, least: int = 2 * Q) -> DataFrame:
     """(doc_id, item_id, edits, start, end): the best match of every document and item that match.
 
     ``max_edits`` is the share of an item's bytes that may differ; places are
     code points of the text, the end exclusive.
     """
     text = F.coalesce("text", F.lit(""))
-    items = benchmark.where((F.octet_length(text) >= max(least, 2 * Q)) & F.col("item_id").isNotNull())
+    items = benchmark.where((F.octet_length(text) >= max(least, Q)) & F.col("item_id").isNotNull())
     parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BYTES + 1
     schema = "doc_id long, item_id long, edits int, start int, end int"
     names = ["doc_id", "item_id", "edits", "start", "end"]
@@ -162,6 +162,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.05, l
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that hold a benchmark passage, with or without an id."""
-    marked = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    leaked = find_leaks(marked.select(F.col("_row").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_row"))
-    return marked.join(leaked.distinct(), "_row", "left_anti").select(*docs.columns)
+    marked = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    leaked = find_leaks(marked.select(F.col("key").alias("doc_id"), "row.text"), benchmark)
+    return marked.join(leaked.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")

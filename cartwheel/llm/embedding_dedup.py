@@ -42,15 +42,17 @@ SEED = 7
 def product_code(size: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """Rotation, the codewords of both halves and the threshold for vectors of ``size`` components."""
     chance = np.random.default_rng(SEED)
-    wide = max(size, 4)
+    wide = max(size, 64)  # short vectors are turned in a wider space, where directions lie evenly
     rotation = np.linalg.qr(chance.standard_normal((wide, wide)))[0][:size]
     half = wide // 2
     codes = [chance.standard_normal((words, n)) for n in (half, wide - half)]
     first, second = (c / np.linalg.norm(c, axis=1, keepdims=True) / np.sqrt(2) for c in codes)
     trial = chance.standard_normal((64, wide))
     trial /= np.linalg.norm(trial, axis=1, keepdims=True)
-    scores = [np.add.outer(first @ t[:half], second @ t[half:]).ravel() for t in trial]
     passed = min(PASSED, words * words // 4)
+    # the largest sums of two lists are sums of their largest numbers
+    best = lambda code, part: np.sort(code @ part)[-passed:]
+    scores = [np.add.outer(best(first, t[:half]), best(second, t[half:])).ravel() for t in trial]
     return rotation, first, second, float(np.mean([np.partition(s, -passed)[-passed] for s in scores]))
 
 

@@ -10,12 +10,13 @@ the information of the entity itself,
     log(N * df(e, t) / (df(e) * df(t))) >= disclosure * log(N / df(e)),
 
 with document frequencies over the distinct texts of the whole corpus, as
-copies are no evidence.  A pair needs ``support`` of them.  Every word of a text
-with the entity can be such a term, however far apart they stand, and is
+copies are no evidence.  A pair needs ``support`` of them.  Every word of two or
+more letters in a text with the entity can be such a term, however far apart they stand, and is
 generalised wherever it occurs in the texts that hold both.  Near copies count
 as texts of their own, so words that only they share are terms; drop them first.
 
-Null and empty texts hold nothing.  Extra columns are kept by ``sanitise``.
+Null and empty texts hold nothing.  Extra columns are kept, whatever their names;
+only ``find_personal_data`` replaces a column ``pii_spans``.
 """
 
 from __future__ import annotations
@@ -37,10 +38,11 @@ KINDS = ("email", "ip", "card", "phone", "term")
 PLACEHOLDERS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[TERM]"}
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: A run of digits is tried once, from its start: no later start in it can do better.
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-WORD = re.compile(r"\w{4,}")
+WORD = re.compile(r"\w{2,}")
 DIGIT = re.compile(r"[0-9]")
 
 
@@ -220,13 +222,9 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.9, support: int =
         F.col("text_key").alias("_text_key"),
         by_start(F.concat("spans", F.arrow_udf(term_spans, SPANS)("text", "spans", "terms")), KINDS).alias("pii_spans"),
     )
-    return (
-        docs.drop("pii_spans")
-        .withColumn("_text_key", F.md5("text"))
-        .join(spans, "_text_key", "left")
-        .drop("_text_key")
-        .withColumn("pii_spans", F.coalesce("pii_spans", F.array().cast(SPANS)))
-    )
+    rows = docs.select(F.struct("*").alias("_row"), F.md5("text").alias("_text_key")).join(spans, "_text_key", "left")
+    kept = [F.col("_row").getField(c).alias(c) for c in docs.columns if c != "pii_spans"]
+    return rows.select(*kept, F.coalesce("pii_spans", F.array().cast(SPANS)).alias("pii_spans"))
 
 
 def sanitise(docs: DataFrame, **settings) -> DataFrame:
@@ -234,10 +232,12 @@ def sanitise(docs: DataFrame, **settings) -> DataFrame:
 
     ``n_chars``, where there is one, is brought up to date.
     """
-    clean = find_personal_data(docs, **settings).withColumn("text", F.arrow_udf(masked, "string")("text", "pii_spans"))
+    found = find_personal_data(docs.select("text", F.struct("*").alias("row")), **settings)
+    clean = found.select("row", F.arrow_udf(masked, "string")("text", "pii_spans").alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return clean.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

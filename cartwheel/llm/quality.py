@@ -220,5 +220,5 @@ def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     known = F.coalesce("doc_id", F.xxhash64(F.lit("no id"), "text"))
     judged = judge(docs.withColumn("doc_id", known), labels)
-    rejected = judged.where(~F.col("kept")).select(F.col("doc_id").alias("_known")).distinct()
-    return docs.withColumn("_known", known).join(rejected, "_known", "left_anti").select(*docs.columns)
+    rejected = judged.where(~F.col("kept")).select(F.col("doc_id").alias("key")).distinct()
+    return docs.select(F.struct("*").alias("row"), known.alias("key")).join(rejected, "key", "left_anti").select("row.*")

@@ -10,6 +10,7 @@ Null and empty texts hold nothing; repeated rows are scanned alike.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -26,11 +27,38 @@ ASSIGN_HINT = r"(?i:password|passwd|secret|token|api_?key)"
 #: Runs are taken whole, so the least length can stand in the pattern.
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
-#: What the Markov models judge.
-TOKEN = "[A-Za-z0-9+/_=-]{20,}"
+#: What the Markov models judge: twelve characters are the least that a generated key has.
+TOKEN = "[A-Za-z0-9+/_=-]{12,}"
 #: What they learn ordinary identifiers from.
 IDENTIFIER = "[A-Za-z_-]{10,}"
 CODES = 128
+#: Items of an array that are gone through before the results are put together.
+AT_ONCE = 500
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def scan(items: Column, start: Column, found_type: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """All that ``step(state, item)`` finds as it goes through ``items``; it returns the next state and a list.
+
+    Appending to a list copies it.  So results are gathered over a few hundred items
+    at a time, which keeps the time in proportion to the number of items.
+    """
+    none = F.array().cast(f"array<{found_type}>")
+
+    def one(so_far: Column, item: Column) -> Column:
+        return bound(F.struct(*step(so_far["at"], item)), lambda r: F.struct(r["col1"].alias("at"), F.concat(so_far["found"], r["col2"]).alias("found")))
+
+    def some(so_far: Column, part: Column) -> Column:
+        through = F.aggregate(part, F.struct(so_far["at"].alias("at"), none.alias("found")), one)
+        return bound(through, lambda r: F.struct(r["at"].alias("at"), F.concat(so_far["found"], F.array(r["found"])).alias("found")))
+
+    parts = bound(items, lambda all: F.transform(F.sequence(F.lit(0), F.floor(F.size(all) / AT_ONCE).cast("int")), lambda n: F.slice(all, n * AT_ONCE + 1, F.lit(AT_ONCE))))
+    nothing = F.struct(start.alias("at"), F.array().cast(f"array<array<{found_type}>>").alias("found"))
+    return F.aggregate(parts, nothing, some, lambda s: F.flatten(s["found"]))
 
 
 def occurrences(text: Column, pattern: str, group: int = 0) -> Column:
@@ -43,17 +71,35 @@ def occurrences(text: Column, pattern: str, group: int = 0) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
-    found = "array<struct<start:int,end:int,value:string>>"
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["before"])
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["before"])
         end = start + F.length(pair["whole"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value")))
-        return F.struct(end.alias("at"), F.concat(state["found"], span).alias("found"))
+        return end.alias("col1"), F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))).alias("col2")
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(found).alias("found"))
     # the piece after the last match has no match of its own
-    return F.aggregate(F.filter(pairs, lambda p: p["whole"].isNotNull()), nothing, step, lambda s: s["found"])
+    return scan(F.filter(pairs, lambda p: p["whole"].isNotNull()), F.lit(0), "struct<start:int,end:int,value:string>", step)
+
+
+def apart(spans: Column, known: Column) -> Column:
+    """Those of ``spans`` (which don't overlap each other) that overlap none of ``known``, by one pass over both."""
+    item = "struct<start:int,end:int,known:boolean>"
+    of = lambda some, flag: F.transform(some, lambda s: F.struct(s["start"], s["end"], F.lit(flag).alias("known")))
+    last = F.array(F.struct(F.lit(2**31 - 1).alias("start"), F.lit(2**31 - 1).alias("end"), F.lit(True).alias("known")))
+    both = F.array_sort(F.concat(of(spans, False), of(known, True), last).cast(f"array<{item}>"))
+
+    def step(at: Column, s: Column) -> tuple[Column, Column]:
+        waiting = at["waiting"]
+        free = waiting.isNotNull() & (waiting["end"] <= s["start"])
+        hidden = s["known"] | (at["reach"] > s["start"])
+        state = F.struct(
+            F.when(s["known"], F.greatest(at["reach"], s["end"])).otherwise(at["reach"]).alias("reach"),
+            F.when(~hidden, s).alias("waiting"),
+        )
+        return state.alias("col1"), F.when(free, F.array(waiting)).otherwise(F.array().cast(f"array<{item}>")).alias("col2")
+
+    start = F.struct(F.lit(0).alias("reach"), F.lit(None).cast(item).alias("waiting"))
+    return F.when((F.size(spans) > 0) & (F.size(known) > 0), scan(both, start, item, step)).otherwise(of(spans, False).cast(f"array<{item}>"))
 
 
 def known_secrets(text: Column) -> Column:
@@ -124,19 +170,25 @@ def likelihood_ratio(value: Column, ratio: list[float]) -> Column:
 
 
 def find_secrets(docs: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """``docs`` with ``secret_spans``: known forms, and other tokens whose log ratio exceeds ``threshold``."""
+    """``docs`` with ``secret_spans``: known forms, and other tokens whose log ratio exceeds ``threshold``.
+
+    Other columns stay, whatever their names; one called ``secret_spans`` is replaced.
+    """
     ratio = train_ratio(labelled_samples(docs))
     text = F.coalesce("text", F.lit(""))
+    # digits alone are more often numbers of cards, orders or moments than keys, unless there are many
+    keylike = lambda value: value.rlike("[A-Za-z]") | (F.length(value) >= 20)
     random = F.when(
-        text.rlike(TOKEN), F.filter(occurrences(text, TOKEN), lambda s: likelihood_ratio(s["value"], ratio) > threshold)
+        text.rlike(TOKEN),
+        F.filter(occurrences(text, TOKEN), lambda s: keylike(s["value"]) & (likelihood_ratio(s["value"], ratio) > threshold)),
     ).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
-    found = docs.withColumn("_known", known_secrets(text)).withColumn("_random", random)
-    apart = F.filter("_random", lambda r: ~F.exists("_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+    found = docs.select(F.struct("*").alias("row"), known_secrets(text).alias("known"), random.alias("random"))
     spans = F.concat(
-        F.transform("_known", lambda s: F.struct(s["start"], s["kind"], s["end"])),
-        F.transform(apart, lambda s: F.struct(s["start"], F.lit("random").alias("kind"), s["end"])),
+        F.transform("known", lambda s: F.struct(s["start"], s["kind"], s["end"])),
+        F.transform(apart(F.col("random"), F.col("known")), lambda s: F.struct(s["start"], F.lit("random").alias("kind"), s["end"])),
     )
-    return found.withColumn("secret_spans", by_start(spans.cast(SPANS), KINDS)).drop("_known", "_random")
+    kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c != "secret_spans"]
+    return found.select(*kept, by_start(spans.cast(SPANS), KINDS).alias("secret_spans"))
 
 
 def secrets_report(docs: DataFrame) -> DataFrame:
