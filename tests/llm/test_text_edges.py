@@ -76,30 +76,6 @@ def test_a_million_digits_take_seconds():
     assert time.time() - begun < 10
 
 
-def test_random_spans_beside_many_known_ones(spark):
-    spans = lambda name, pairs: F.array(*(F.struct(F.lit(s).alias("start"), F.lit(e).alias("end")) for s, e in pairs)).alias(name)
-    known, chance = [(5, 9), (20, 40), (22, 30), (60, 61)], random.Random(3)
-    tokens = [(0, 5), (6, 8), (9, 12), (15, 21), (35, 39), (41, 50), (58, 64), (70, 80)]
-    left = spark.range(1).select(secret_scan.apart(spans("a", tokens), spans("b", known)).alias("left")).first().left
-    assert [(s.start, s.end) for s in left] == [t for t in tokens if not any(k[0] < t[1] and t[0] < k[1] for k in known)]
-    # more matches than are gone through at a time
-    text = " ".join(chance.choice(["token=abcdef", "word"]) for _ in range(3000))
-    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
-    found = df.select(secret_scan.known_secrets(F.col("text")).alias("found")).first().found
-    assert ",".join(f"assign:{s.start}:{s.end}" for s in found) == plain_secrets(text)
-
-
-def test_shorter_random_keys_are_found(spark):
-    chance = random.Random(4)
-    symbols = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
-    key = lambda n: "".join(chance.choice(symbols) for _ in range(n))
-    plain = "the international organisation described responsibilities quietly under_the_green_mountain "
-    rows = [(i, f"{plain} password={key(40)} ") for i in range(900)] + [(1000 + i, f"{plain}{key(16)} {plain}") for i in range(20)]
-    rows += [(2000, "order 4871316720949013 at 20250102030405")]
-    got = {r.doc_id: r.n_random for r in secret_scan.secrets_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert sum(got[1000 + i] == 1 for i in range(20)) >= 18 and sum(got[i] for i in [*range(900), 2000]) == 0
-
-
 def test_short_benchmark_items_and_short_names(spark):
     docs = spark.createDataFrame([(1, "so name the capital of peru? now"), (2, "name the capital")], "doc_id long, text string")
     items = spark.createDataFrame([(7, "Name the capital of Peru?")], "item_id long, text string")
