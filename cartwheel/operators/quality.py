@@ -106,10 +106,13 @@ def invalid_customers(customers: DataFrame) -> DataFrame:
 
 
 def count_orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """One row ``_failures``: child rows whose non-null value is absent from the parent."""
+    """One row ``_failures``: child rows whose non-null value is absent from the parent.
+
+    Rows are counted per value first, so a value on many rows is one row of the join.
+    """
     keys = parent.select(F.col(parent_column).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    c = child.select(F.col(column).alias("_key")).where(F.col("_key").isNotNull())
-    return c.join(keys, "_key", "left_anti").agg(F.count(F.lit(1)).alias("_failures"))
+    held = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    return held.join(keys, "_key", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_failures"))
 
 
 def count_repeated_values(df: DataFrame, column: str) -> DataFrame:
