@@ -106,6 +106,42 @@ def validation_gate(
     )
 
 
+def failed_checks(customers: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``failed_checks``: the names of the checks that return a row, empty for a good one.
+
+    Every record of a repeated id or email fails.  Repeated values join as one
+    row each, so the tables keep their rows and a common value can be split.
+    Raises :class:`ValidationError` if a column is absent or wrongly typed.
+    """
+    schema = q.shop_schema_check(customers.sparkSession, customers, orders)
+    faults = {r["table_name"]: r["count"] for r in schema.groupBy("table_name").count().collect()}
+    for table, check in (("shop_customers", "schema_customers"), ("shop_orders", "schema_orders")):
+        if table in faults:
+            raise ValidationError(check, faults[table])
+
+    def repeated(key: str, mark: str) -> DataFrame:
+        many = customers.groupBy(F.col(key).alias(f"{mark}_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        return many.select(f"{mark}_key", F.lit(True).alias(mark))
+
+    def named(df: DataFrame, rules: dict[str, Column], columns: list[str]) -> DataFrame:
+        names = F.array(*(F.when(fails, F.lit(check)) for check, fails in rules.items()))
+        return df.select(*columns, F.array_compact(names).alias("failed_checks"))
+
+    marked = customers.join(repeated("customer_id", "_id"), F.col("customer_id") == F.col("_id_key"), "left").join(
+        repeated("email", "_email"), F.col("email").eqNullSafe(F.col("_email_key")), "left"
+    )
+    customer_rules = {
+        "duplicate_customer_ids": F.col("_id"),
+        "duplicate_emails": F.col("_email"),
+        "invalid_customers": F.col("name").isNull() | F.col("email").isNull(),
+    }
+    order_rules = {
+        "invalid_orders": (F.col("subtotal_usd") <= 0) | (F.col("total_usd") <= 0),
+        "orders_without_customer": F.col("customer_id").isNull(),
+    }
+    return named(marked, customer_rules, customers.columns), named(orders, order_rules, orders.columns)
+
+
 # --------------------------------------------------------------------------
 # Declared tests on warehouse models
 # --------------------------------------------------------------------------

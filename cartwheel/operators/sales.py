@@ -582,3 +582,83 @@ def stock_cover(
             F.when(units > 0, (F.col("stock") * days).cast("double") / units.cast("double")).alias("days_of_cover"),
         )
     )
+
+
+# --------------------------------------------------------------------------
+# Delivery and advertising
+# --------------------------------------------------------------------------
+
+
+def delivery_times(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Per month of order: orders shipped and delivered, and the median and 90th percentile of days in between.
+
+    An order is delivered once all its parcels are, whatever their status says.
+    The percentiles are the least values that 50 % or 90 % of the delivered
+    orders don't exceed.  Exact copies of orders change nothing.
+    """
+    placed = orders.groupBy("order_id").agg(F.min("order_time").alias("placed")).where(F.col("placed").isNotNull())
+    parcels = shipments.groupBy("order_id").agg(
+        F.when(F.count_if(F.col("delivery_date").isNull()) == 0, F.max("delivery_date")).cast("timestamp_ntz").alias("arrived")
+    )
+    taken = (F.col("arrived") - F.col("placed")).cast("interval second").cast("decimal(18,6)").cast("double") / 86400
+    shipped = placed.join(parcels, "order_id").select(month_start(F.col("placed")).alias("order_month"), taken.alias("_days"))
+    return _with_percentiles(shipped, {"median_days": 50, "p90_days": 90})
+
+
+def _with_percentiles(shipped: DataFrame, percents: dict[str, int]) -> DataFrame:
+    """Orders per month, and for each percentage the least ``_days`` that so many of the delivered ones don't exceed.
+
+    Counts per minute tell in which minute a percentile lies; only the orders
+    of that minute are then sorted, so no task sorts a whole month.
+    """
+    minute = F.floor(F.col("_days") * 1440).alias("_minute")
+    counts = shipped.groupBy("order_month", minute).agg(F.count("*").alias("_n"), F.count("_days").alias("_delivered"))
+    month = Window.partitionBy("order_month")
+    up_to = month.orderBy(F.col("_minute").asc_nulls_last())
+    counts = counts.select(
+        "*", F.sum("_delivered").over(month).alias("_all"), (F.sum("_delivered").over(up_to) - F.col("_delivered")).alias("_before")
+    )
+    nth = lambda percent: F.ceil(F.col("_all") * percent / 100) - F.col("_before")
+    wanted = counts.select(
+        "order_month",
+        "_minute",
+        F.explode(F.array(*(F.struct(F.lit(n).alias("name"), nth(p).alias("nth")) for n, p in percents.items()))).alias("_want"),
+        "_delivered",
+    ).where(F.col("_want.nth").between(1, F.col("_delivered")))
+    place = F.row_number().over(Window.partitionBy("order_month", "_want.name").orderBy("_days"))
+    found = (
+        shipped.select("*", minute)
+        .join(wanted, ["order_month", "_minute"])
+        .select("order_month", "_want", "_days", place.alias("_place"))
+        .where(F.col("_place") == F.col("_want.nth"))
+        .groupBy("order_month")
+        .agg(*(F.max(F.when(F.col("_want.name") == name, F.col("_days"))).alias(name) for name in percents))
+    )
+    totals = counts.groupBy("order_month").agg(F.sum("_n").alias("shipped_orders"), F.sum("_delivered").alias("delivered_orders"))
+    return totals.join(found, "order_month", "left")
+
+
+def acquisition_value(clean_orders: DataFrame) -> DataFrame:
+    """Customers by the traffic source of their first order, and the revenue of all their orders.
+
+    The first order has the earliest time; ties go to the smaller order id, the
+    earlier load and the first source in code-point order, nulls last.
+    """
+    first = F.min(
+        F.struct(
+            F.col("order_time").isNull().alias("untimed"),
+            "order_time",
+            "order_id",
+            "ingestion_timestamp",
+            F.col("source").isNull().alias("unnamed"),
+            "source",
+        )
+    )
+    per_customer = clean_orders.groupBy("customer_id").agg(
+        first.alias("_first"), F.sum(cents(F.col("total_usd"))).alias("_cents")
+    )
+    return per_customer.groupBy(F.col("_first.source").alias("source")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        _sum_usd().alias("total_revenue"),
+        (_sum_usd() / F.count(F.lit(1))).alias("revenue_per_customer"),
+    )

@@ -9,6 +9,7 @@ so every report reads Parquet that was already deduplicated once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,6 +130,17 @@ def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_pairs(ShopTables(spark, data_dir).order_items)
 
 
+def delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of order, how many orders were shipped and delivered, and how many days that took."""
+    t = ShopTables(spark, data_dir)
+    return sales.delivery_times(cleaning.prepare_orders(t.orders), t.shipments)
+
+
+def acquisition_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of the customers that each traffic source first brought in."""
+    return sales.acquisition_value(_clean(spark, data_dir).orders)
+
+
 def stock_cover(
     spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2025, 7, 1), days: int = 28
 ) -> DataFrame:
@@ -193,16 +205,50 @@ def run_daily_report(
     if csv:
         paths = {name: f"{raw_dir.rstrip('/')}/{name}" for name in RAW_SCHEMAS}
         replace_table(count_failed_casts(spark, paths, RAW_SCHEMAS, multiline=multiline), f"{root}/failed_casts")
+    return store_reports(spark, tables.read, root)
+
+
+def store_reports(spark: SparkSession, read: Callable[[str], DataFrame], root: str) -> DataFrame:
+    """Store the silver tables made from the raw ones that ``read`` gives by name, then the reports over them."""
     silver = {}
     counts = []
     for raw_table, (silver_name, cleaner) in cleaning.CLEANERS.items():
-        silver[silver_name] = replace_table(cleaner(tables.read(raw_table)), f"{root}/{silver_name}")
+        silver[silver_name] = replace_table(cleaner(read(raw_table)), f"{root}/{silver_name}")
         counts.append((silver_name, silver[silver_name].count()))
     for name, build in REPORTS.items():
         counts.append((name, replace_table(build(silver), f"{root}/{name}").count()))
     return spark.createDataFrame(counts, "output string, row_count bigint")
 
 
+def run_report_with_quarantine(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+    """Set aside the rows that the validation gate rejects, then run the nightly batch on the rest.
+
+    ``quarantine_customers`` and ``quarantine_orders`` hold the rejected rows
+    whole, with the names of the checks they failed.  A wrong schema raises
+    before anything is written.  Returns ``(output, row_count)``.
+    """
+    tables = ShopTables(spark, raw_dir)
+    root = out_dir.rstrip("/")
+    customers, orders = gates.failed_checks(tables.customers, tables.orders)
+    good = F.size("failed_checks") == 0
+    remaining = {
+        "shop_customers": customers.where(good).drop("failed_checks"),
+        "shop_orders": orders.where(good).drop("failed_checks"),
+    }
+    gates.validation_gate(spark, remaining["shop_customers"], remaining["shop_orders"], mode="fail")
+    counts = [
+        (name, replace_table(marked.where(~good), f"{root}/{name}").count())
+        for name, marked in (("quarantine_customers", customers), ("quarantine_orders", orders))
+    ]
+    stored = store_reports(spark, lambda name: remaining[name] if name in remaining else tables.read(name), root)
+    return stored.unionByName(spark.createDataFrame(counts, stored.schema))
+
+
+def quarantine_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly batch over the rows that pass the gate, with the others set aside."""
+    return run_report_with_quarantine(spark, data_dir, fixed_folder(spark, "quarantine-report", data_dir))
+
+
 def daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly batch in ``fail`` mode (the raw tables fail the gate)."""
     return run_daily_report(spark, data_dir, fixed_folder(spark, "daily-report", data_dir), mode="fail")

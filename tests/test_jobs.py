@@ -167,3 +167,33 @@ def test_stock_cover(spark, tmp_path):
     got = {r.product_id: tuple(r)[1:] for r in reports.stock_cover(spark, raw, shop.dt.datetime(2025, 3, 2)).collect()}
     # in the 28 days before 2 March, orders 4 and 5 sold one mug and five pens
     assert got == {10: (7, 5, 7 * 28 / 5), 12: (12, 1, 336.0), 13: (0, 0, None), 99: (-1, 0, None)}
+
+
+def test_rejected_rows_are_set_aside_with_reasons_and_the_rest_is_reported(spark, tmp_path):
+    def customers(df):
+        again = df.where("customer_id = 1").withColumn("email", F.lit("other@example.com"))
+        no_mail = df.where("customer_id = 4").withColumns({"customer_id": F.lit(5).cast("long"), "email": F.lit(None).cast("string")})
+        return df.unionByName(again).unionByName(no_mail)
+
+    def orders(df):
+        bad = df.where("order_id = 1").withColumns({"customer_id": F.lit(None).cast("long"), "total_usd": F.lit(-1.0)})
+        return df.unionByName(bad).unionByName(bad)
+
+    raw, out = store(spark, tmp_path / "raw", shop_customers=customers, shop_orders=orders), str(tmp_path / "out")
+    counts = {r.output: r.row_count for r in reports.run_report_with_quarantine(spark, raw, out).collect()}
+    assert len(counts) == 14 and counts["quarantine_customers"] == 3 and counts["quarantine_orders"] == 2
+    assert counts["cleaned_customers"] == 3 and counts["cleaned_orders"] == 6
+    aside = read_table(spark, f"{out}/quarantine_customers").collect()
+    assert sorted((r.customer_id, *r.failed_checks) for r in aside) == [
+        (1, "duplicate_customer_ids"), (1, "duplicate_customer_ids"), (5, "invalid_customers")
+    ]
+    both = ["invalid_orders", "orders_without_customer"]
+    assert [r.failed_checks for r in read_table(spark, f"{out}/quarantine_orders").collect()] == [both, both]
+    assert {r.output: r.row_count for r in reports.run_report_with_quarantine(spark, raw, out).collect()} == counts
+
+
+def test_a_wrong_schema_stops_the_report_with_quarantine(spark, tmp_path):
+    raw = store(spark, tmp_path / "raw", shop_orders=lambda df: df.drop("device"))
+    with pytest.raises(gates.ValidationError, match="schema_orders"):
+        reports.run_report_with_quarantine(spark, raw, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
