@@ -76,8 +76,13 @@ def clean_orders_stream(spark, landing_dir, silver_dir, checkpoint_dir, files_pe
     return spark.read.parquet(silver_dir)
 
 
-def _silver_stream(spark: SparkSession, silver_dir: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(silver_dir)
+def _silver_stream(spark: SparkSession, silver_dir: str, files_per_batch: int | None) -> DataFrame:
+    """Stream a silver folder, by default about as much per micro-batch as one cleaning micro-batch wrote.
+
+    A cleaning micro-batch writes a file per shuffle partition, however few rows it has.
+    """
+    files = files_per_batch or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return read_landing(spark, silver_dir, spark.read.parquet(silver_dir).schema, files)
 
 
 def upsert_running_totals(totals: DataFrame, key: str, bucket: Column, table_root: str, checkpoint_dir: str) -> None:
@@ -102,12 +107,12 @@ def current_table(spark: SparkSession, table_root: str, schema: str) -> DataFram
     return table if table is not None else spark.createDataFrame([], schema)
 
 
-def daily_sales_stream(spark, silver_orders_dir, table_root, checkpoint_dir, files_per_batch=1) -> DataFrame:
+def daily_sales_stream(spark, silver_orders_dir, table_root, checkpoint_dir, files_per_batch=None) -> DataFrame:
     """Keep revenue per order date current from the silver orders stream.
 
     A late order updates its own date's total whenever it arrives.
     """
-    orders = _silver_stream(spark, silver_orders_dir, spark.read.parquet(silver_orders_dir).schema, files_per_batch)
+    orders = _silver_stream(spark, silver_orders_dir, files_per_batch)
     totals = (
         orders.where(F.col("order_time").isNotNull())
         .groupBy(F.to_date("order_time").alias("date"))
@@ -120,7 +125,7 @@ def daily_sales_stream(spark, silver_orders_dir, table_root, checkpoint_dir, fil
 
 def product_views_stream(spark, silver_events_dir, table_root, checkpoint_dir, files_per_batch=1) -> DataFrame:
     """Keep page views per product current; returns the ten most viewed."""
-    events = _silver_stream(spark, silver_events_dir, spark.read.parquet(silver_events_dir).schema, files_per_batch)
+    events = _silver_stream(spark, silver_events_dir, files_per_batch)
     totals = (
         events.where(F.col("event_type") == F.lit(clickstream.PAGE_VIEW))
         .groupBy("product_id")
@@ -132,7 +137,7 @@ def product_views_stream(spark, silver_events_dir, table_root, checkpoint_dir, f
 
 def session_kpis_stream(spark, silver_events_dir, table_root, checkpoint_dir, files_per_batch=1) -> DataFrame:
     """Keep per-session event counts current; returns total sessions and bounce rate."""
-    events = _silver_stream(spark, silver_events_dir, spark.read.parquet(silver_events_dir).schema, files_per_batch)
+    events = _silver_stream(spark, silver_events_dir, files_per_batch)
     totals = (
         events.where(F.col("session_id").isNotNull())
         .groupBy("session_id")

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cartwheel.operators import cleaning, clickstream, sales
+from cartwheel.sources.store import VersionedTable
 from cartwheel.sources.tables import RAW_SCHEMAS
 from cartwheel.streaming import pipelines
 
@@ -88,3 +89,20 @@ def test_orders_upsert_stream_keeps_newest(spark):
     out = pipelines.orders_upsert_stream(spark, f"{root}/landing", f"{root}/orders", f"{root}/ck")
     assert {r.order_id: r.total_usd for r in out.collect()} == {1: 10.0, 2: 4.0}
     assert out.where(F.col("order_id").isNull()).count() == 0
+
+
+def _micro_batches(spark, table_root):
+    return int(VersionedTable(spark, table_root).last_commit()["marker"]) + 1
+
+
+def test_daily_sales_stream_takes_a_micro_batch_per_cleaned_load(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    for load in range(2):
+        rows = spark.range(load * 500, load * 500 + 500).selectExpr(
+            "id AS order_id", "1L AS customer_id", "'2025-01-01 10:00:00' AS order_time", "1.5D AS total_usd"
+        )
+        _land(rows, f"{root}/landing")
+    pipelines.clean_orders_stream(spark, f"{root}/landing", f"{root}/silver", f"{root}/ck1")
+    daily = pipelines.daily_sales_stream(spark, f"{root}/silver", f"{root}/daily", f"{root}/ck2")
+    assert [r.daily_sales for r in daily.collect()] == [1500.0]
+    assert _micro_batches(spark, f"{root}/daily") == 2
