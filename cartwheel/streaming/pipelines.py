@@ -123,7 +123,7 @@ def daily_sales_stream(spark, silver_orders_dir, table_root, checkpoint_dir, fil
     return stored.select("date", cents_to_usd(F.col("_cents")).alias("daily_sales"))
 
 
-def product_views_stream(spark, silver_events_dir, table_root, checkpoint_dir, files_per_batch=1) -> DataFrame:
+def product_views_stream(spark, silver_events_dir, table_root, checkpoint_dir, files_per_batch=None) -> DataFrame:
     """Keep page views per product current; returns the ten most viewed."""
     events = _silver_stream(spark, silver_events_dir, files_per_batch)
     totals = (

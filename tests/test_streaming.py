@@ -106,3 +106,20 @@ def test_daily_sales_stream_takes_a_micro_batch_per_cleaned_load(spark):
     daily = pipelines.daily_sales_stream(spark, f"{root}/silver", f"{root}/daily", f"{root}/ck2")
     assert [r.daily_sales for r in daily.collect()] == [1500.0]
     assert _micro_batches(spark, f"{root}/daily") == 2
+
+
+def _two_cleaned_loads_of_events(spark, root):
+    for load in range(2):
+        rows = spark.range(load * 500, load * 500 + 500).selectExpr(
+            "id AS event_id", "id DIV 2 AS session_id", "'2025-01-01 10:00:00' AS timestamp", "'page_view' AS event_type", "7L AS product_id"
+        )
+        _land(rows, f"{root}/landing")
+    pipelines.clean_events_stream(spark, f"{root}/landing", f"{root}/silver", f"{root}/ck1")
+
+
+def test_product_views_stream_takes_a_micro_batch_per_cleaned_load(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    _two_cleaned_loads_of_events(spark, root)
+    top = pipelines.product_views_stream(spark, f"{root}/silver", f"{root}/views", f"{root}/ck2")
+    assert [tuple(r) for r in top.collect()] == [(7, 1000)]
+    assert _micro_batches(spark, f"{root}/views") == 2
