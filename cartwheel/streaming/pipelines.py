@@ -135,7 +135,7 @@ def product_views_stream(spark, silver_events_dir, table_root, checkpoint_dir, f
     return clickstream.top_viewed(current_table(spark, table_root, "product_id bigint, views bigint"), 10)
 
 
-def session_kpis_stream(spark, silver_events_dir, table_root, checkpoint_dir, files_per_batch=1) -> DataFrame:
+def session_kpis_stream(spark, silver_events_dir, table_root, checkpoint_dir, files_per_batch=None) -> DataFrame:
     """Keep per-session event counts current; returns total sessions and bounce rate."""
     events = _silver_stream(spark, silver_events_dir, files_per_batch)
     totals = (

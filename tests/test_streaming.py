@@ -123,3 +123,11 @@ def test_product_views_stream_takes_a_micro_batch_per_cleaned_load(spark):
     top = pipelines.product_views_stream(spark, f"{root}/silver", f"{root}/views", f"{root}/ck2")
     assert [tuple(r) for r in top.collect()] == [(7, 1000)]
     assert _micro_batches(spark, f"{root}/views") == 2
+
+
+def test_session_kpis_stream_takes_a_micro_batch_per_cleaned_load(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    _two_cleaned_loads_of_events(spark, root)
+    kpis = pipelines.session_kpis_stream(spark, f"{root}/silver", f"{root}/sessions", f"{root}/ck2")
+    assert [tuple(r) for r in kpis.collect()] == [(500, 0.0)]
+    assert _micro_batches(spark, f"{root}/sessions") == 2
